@@ -98,3 +98,19 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def merge_single_rows(*frames: DataFrame) -> DataFrame:
+    """Combine one-row aggregates with distinct column names into one row.
+
+    Each frame is padded with typed NULLs for the other frames' columns, the frames are unioned and
+    a global ``max`` per column keeps the one non-NULL value, so no join between frames is needed."""
+    cols = [(f.name, f.dataType) for df in frames for f in df.schema.fields]
+    parts = []
+    for df in frames:
+        own = set(df.columns)
+        parts.append(df.select(*[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in cols]))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return u.agg(*[F.max(n).alias(n) for n, _ in cols])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.common import flag
 from orderlens.functions.reviews import is_valid_score, score_band
+from orderlens.operators.relational import merge_single_rows
 
 ANSWER = "review_answer_timestamp"
 CREATION = "review_creation_date"
@@ -190,3 +191,22 @@ def selection_summary(stats_with_basis: DataFrame) -> DataFrame:
         ).alias("r")
     ).select("r.*")
     return basis.unionByName(latest).unionByName(minimum).unionByName(differs)
+
+
+def selection_integrity(selected: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Checks of a review selection against the raw reviews; a correct selection gives
+    0, 0, 0 and matching coverage."""
+    per = selected.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    raw_keys = reviews.select("order_id", "review_row_id", "review_score")
+    missing = selected.select("order_id", "review_row_id", "review_score").join(
+        raw_keys, ["order_id", "review_row_id", "review_score"], "left_anti"
+    )
+    a = selected.agg(
+        F.count(F.lit(1)).alias("selected_rows"),
+        F.count_if(~is_valid_score(F.col("review_score"))).alias("invalid_selected_scores"),
+    )
+    b = per.agg(F.count_if(F.col("n") > 1).alias("orders_selected_twice"), F.count(F.lit(1)).alias("_sel_orders"))
+    c = missing.agg(F.count(F.lit(1)).alias("selections_missing_from_raw"))
+    d = valid_review_orders(reviews).agg(F.count(F.lit(1)).alias("orders_with_valid_review"))
+    out = merge_single_rows(a, b, c, d)
+    return out.withColumn("coverage_matches", F.col("_sel_orders") == F.col("orders_with_valid_review")).drop("_sel_orders")
