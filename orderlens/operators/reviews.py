@@ -26,13 +26,14 @@ def _score_bit():
     return F.expr("shiftleft(1, review_score)")
 
 
-def review_order_stats(reviews: DataFrame) -> DataFrame:
-    """Per order with any review row: counts, score spread and the selected (latest valid) review.
+def review_state(reviews: DataFrame) -> DataFrame:
+    """Per order: a mergeable summary of its review rows.
 
-    Columns: order_id, total_reviews, valid_reviews, invalid_reviews, distinct_valid_scores,
-    min_valid_score, max_valid_score, has_missing_answer_time, sel_review_row_id, sel_review_id,
-    sel_score, sel_answer, sel_creation, answer_ties, answer_creation_ties.
-    """
+    Columns: order_id, total_reviews, valid_reviews, mn, mx (valid score range), mask (bit per valid
+    score), missing_answer (1 if a row lacks an answer time) and ``best``: the top answer time with
+    its count of valid reviews, holding the top creation date within it with its count, holding the
+    top (review_id, review_row_id, review_score). Two summaries of disjoint row sets merge exactly
+    (see ``merge_review_states``), which is what lets a stream keep selections current."""
     r = reviews.select(
         "order_id",
         ANSWER,
@@ -60,25 +61,64 @@ def review_order_stats(reviews: DataFrame) -> DataFrame:
         F.max("mx").alias("mx"),
         F.bit_or("mask").alias("mask"),
     )
-    lvl3 = lvl2.groupBy("order_id").agg(
-        F.sum("n_all").alias("total_reviews"),
-        F.sum("n_valid").alias("valid_reviews"),
+    return lvl2.groupBy("order_id").agg(
+        F.sum("n_all").cast("bigint").alias("total_reviews"),
+        F.sum("n_valid").cast("bigint").alias("valid_reviews"),
         F.max(F.when(F.col("n_valid") > 0, F.struct(F.col(ANSWER).alias("answer"), F.col("n_valid").alias("ties"), "best"))).alias("best"),
-        F.min("mn").alias("min_valid_score"),
-        F.max("mx").alias("max_valid_score"),
+        F.min("mn").alias("mn"),
+        F.max("mx").alias("mx"),
         F.bit_or("mask").alias("mask"),
-        F.max(F.col(ANSWER).isNull().cast("int")).alias("has_missing_answer_time"),
+        F.max(F.col(ANSWER).isNull().cast("int")).alias("missing_answer"),
+    )
+
+
+def _merge_best(a, b):
+    """Combine two ``best`` summaries: the larger answer time wins; equal answer times add their
+    counts and compare creation dates the same way one level down."""
+    same_answer = a["answer"].eqNullSafe(b["answer"])
+    ai, bi = a["best"], b["best"]
+    same_creation = ai["creation"].eqNullSafe(bi["creation"])
+    inner_equal = F.struct(
+        ai["creation"].alias("creation"), (ai["ties"] + bi["ties"]).alias("ties"), F.greatest(ai["best"], bi["best"]).alias("best")
+    )
+    inner = F.when(same_creation, inner_equal).otherwise(F.greatest(ai, bi))
+    merged_same = F.struct(a["answer"].alias("answer"), (a["ties"] + b["ties"]).alias("ties"), inner.alias("best"))
+    return F.when(a.isNull(), b).when(b.isNull(), a).when(same_answer, merged_same).otherwise(F.greatest(a, b))
+
+
+def merge_review_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Exact merge of two review summaries keyed by order_id (full outer join on the key)."""
+    o = old.select("order_id", *[F.col(c).alias(f"o_{c}") for c in old.columns if c != "order_id"])
+    n = new.select("order_id", *[F.col(c).alias(f"n_{c}") for c in new.columns if c != "order_id"])
+    j = o.join(n, "order_id", "full_outer")
+
+    def add(c):
+        return (F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.coalesce(F.col(f"n_{c}"), F.lit(0))).cast("bigint").alias(c)
+
+    return j.select(
+        "order_id",
+        add("total_reviews"),
+        add("valid_reviews"),
+        _merge_best(F.col("o_best"), F.col("n_best")).alias("best"),
+        F.least(F.col("o_mn"), F.col("n_mn")).alias("mn"),
+        F.greatest(F.col("o_mx"), F.col("n_mx")).alias("mx"),
+        (F.coalesce(F.col("o_mask"), F.lit(0)).bitwiseOR(F.coalesce(F.col("n_mask"), F.lit(0)))).alias("mask"),
+        F.greatest(F.col("o_missing_answer"), F.col("n_missing_answer")).alias("missing_answer"),
     )
+
+
+def finalize_review_state(state: DataFrame) -> DataFrame:
+    """Turn a review summary into the per-order statistics and the selected review."""
     b = F.col("best")
-    return lvl3.select(
+    return state.select(
         "order_id",
-        F.col("total_reviews").cast("bigint").alias("total_reviews"),
-        F.col("valid_reviews").cast("bigint").alias("valid_reviews"),
+        "total_reviews",
+        "valid_reviews",
         (F.col("total_reviews") - F.col("valid_reviews")).cast("bigint").alias("invalid_reviews"),
         F.when(F.col("valid_reviews") > 0, F.bit_count(F.coalesce(F.col("mask"), F.lit(0))).cast("bigint")).alias("distinct_valid_scores"),
-        F.col("min_valid_score").cast("int").alias("min_valid_score"),
-        F.col("max_valid_score").cast("int").alias("max_valid_score"),
-        F.col("has_missing_answer_time").cast("int").alias("has_missing_answer_time"),
+        F.col("mn").cast("int").alias("min_valid_score"),
+        F.col("mx").cast("int").alias("max_valid_score"),
+        F.col("missing_answer").cast("int").alias("has_missing_answer_time"),
         b["best"]["best"]["review_row_id"].alias("sel_review_row_id"),
         b["best"]["best"]["review_id"].alias("sel_review_id"),
         b["best"]["best"]["review_score"].cast("int").alias("sel_score"),
@@ -89,6 +129,16 @@ def review_order_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_order_stats(reviews: DataFrame) -> DataFrame:
+    """Per order with any review row: counts, score spread and the selected (latest valid) review.
+
+    Columns: order_id, total_reviews, valid_reviews, invalid_reviews, distinct_valid_scores,
+    min_valid_score, max_valid_score, has_missing_answer_time, sel_review_row_id, sel_review_id,
+    sel_score, sel_answer, sel_creation, answer_ties, answer_creation_ties.
+    """
+    return finalize_review_state(review_state(reviews))
+
+
 def selection_basis(stats: DataFrame) -> DataFrame:
     """Add ``selection_basis``: single_review, latest_answer_timestamp, latest_creation_date,
     review_id_tiebreaker, or no_valid_score when the order has no valid review."""
@@ -104,7 +154,11 @@ def selection_basis(stats: DataFrame) -> DataFrame:
 
 def select_order_reviews(reviews: DataFrame) -> DataFrame:
     """One row per order with a valid review: the chosen review and audit counts."""
-    s = selection_basis(review_order_stats(reviews)).filter(F.col("valid_reviews") > 0)
+    return selection_from_stats(review_order_stats(reviews))
+
+
+def selection_from_stats(stats: DataFrame) -> DataFrame:
+    s = selection_basis(stats).filter(F.col("valid_reviews") > 0)
     return s.select(
         "order_id",
         F.col("sel_review_row_id").alias("review_row_id"),
