@@ -8,6 +8,7 @@ from orderlens.functions.common import conform
 from orderlens.operators import datasets as D
 from orderlens.plans.common import tables
 from orderlens.plans.datasets import CLEAN_ORDERS_SCHEMA
+from orderlens.schemas import TABLE_NAMES
 from orderlens.session import fresh_path
 from orderlens.sources import csv_io, manifest, publish
 from orderlens.sources.tables import Tables
@@ -24,7 +25,9 @@ def export_clean_orders_csv(spark: SparkSession, data_dir: str, target: str | No
     return csv_io.read_back_summary(spark, target, "order_id", columns)
 
 
-def file_manifest(spark: SparkSession, data_dir: str, pattern: str = "*.parquet") -> DataFrame:
+def file_manifest(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
+    """Size and SHA-256 of the data set's files; by default the seven source tables' files."""
+    pattern = pattern or "{" + ",".join(TABLE_NAMES) + "}.parquet"
     return conform(manifest.file_manifest(spark, data_dir, pattern), "file_name string, size_bytes bigint, sha256 string")
 
 

@@ -61,10 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Set ``spark.checkpoint.dir`` to ``fallback`` only when the session has none (tests)."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback) -> str:
+    """Set ``spark.checkpoint.dir`` only when the session has none (tests). ``fallback`` is a path
+    or a callable returning one, called only when needed."""
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        spark.conf.set("spark.checkpoint.dir", fallback() if callable(fallback) else fallback)
     return shared_dir(spark)
 
 
