@@ -1,8 +1,8 @@
 WITH v AS (SELECT * FROM order_reviews WHERE review_score BETWEEN 1 AND 5),
 agg AS (
-    SELECT order_id, count(*) AS total_reviews, count_if(review_score BETWEEN 1 AND 5) AS valid_reviews,
-           count(*) - count_if(review_score BETWEEN 1 AND 5) AS invalid_reviews,
-           CASE WHEN count_if(review_score BETWEEN 1 AND 5) > 0
+    SELECT order_id, count(*) AS total_reviews, count(*) FILTER (WHERE review_score BETWEEN 1 AND 5) AS valid_reviews,
+           count(*) - count(*) FILTER (WHERE review_score BETWEEN 1 AND 5) AS invalid_reviews,
+           CASE WHEN count(*) FILTER (WHERE review_score BETWEEN 1 AND 5) > 0
                 THEN count(DISTINCT CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score END) END AS distinct_valid_scores,
            CAST(min(CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score END) AS INTEGER) AS min_valid_score,
            CAST(max(CASE WHEN review_score BETWEEN 1 AND 5 THEN review_score END) AS INTEGER) AS max_valid_score,

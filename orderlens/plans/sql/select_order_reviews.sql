@@ -1,5 +1,5 @@
 WITH v AS (SELECT * FROM order_reviews WHERE review_score BETWEEN 1 AND 5),
-cnt AS (SELECT order_id, count(*) AS review_record_count, count_if(review_score BETWEEN 1 AND 5) AS valid_review_count FROM order_reviews GROUP BY 1),
+cnt AS (SELECT order_id, count(*) AS review_record_count, count(*) FILTER (WHERE review_score BETWEEN 1 AND 5) AS valid_review_count FROM order_reviews GROUP BY 1),
 r AS (
     SELECT v.*, row_number() OVER (PARTITION BY order_id ORDER BY review_answer_timestamp DESC NULLS LAST,
                review_creation_date DESC NULLS LAST, review_id DESC NULLS LAST, review_row_id DESC NULLS LAST) AS rn,
