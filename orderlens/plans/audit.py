@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.common import conform
@@ -133,7 +133,17 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw-data check with its verdict, plus an ``overall`` row that passes only when all do.
     ``orderlens.sources.reports.write_check_report`` saves it for the next stage."""
     checks = raw_quality_checks(spark, data_dir)
-    overall = checks.agg(F.bool_and("passed").alias("passed"), F.count(F.lit(1)).alias("n")).select(
-        F.lit("overall").alias("check_name"), "passed", F.concat(F.lit("checks="), F.col("n")).alias("detail")
+    # The overall row comes from the same pass over the checks: a window over all checks (a fixed
+    # number of rows set by the code, not by the data) adds the verdict, and the first check also
+    # emits the overall row. A union with a separate aggregate would run every audit twice.
+    every = Window.partitionBy()
+    w = checks.select(
+        "*",
+        F.bool_and("passed").over(every).alias("_all"),
+        F.count(F.lit(1)).over(every).alias("_n"),
+        F.row_number().over(Window.orderBy("check_name")).alias("_i"),
     )
-    return conform(checks.unionByName(overall), "check_name string, passed boolean, detail string")
+    own = F.struct("check_name", "passed", "detail")
+    total = F.struct(F.lit("overall").alias("check_name"), F.col("_all").alias("passed"), F.concat(F.lit("checks="), F.col("_n")).alias("detail"))
+    rows = w.select(F.explode(F.when(F.col("_i") == 1, F.array(own, total)).otherwise(F.array(own))).alias("_r")).select("_r.*")
+    return conform(rows, "check_name string, passed boolean, detail string")

@@ -35,3 +35,14 @@ def test_partitioning_does_not_change_results(spark, data_root):
     )
     cols = [c for c in a.columns if c != "payment_sequence"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
+
+
+def test_raw_quality_report_overall_row(spark, data_root):
+    from orderlens.plans import audit
+
+    rows = audit.raw_quality_report(spark, f"{data_root}/odd").collect()
+    overall = [r for r in rows if r["check_name"] == "overall"]
+    others = [r for r in rows if r["check_name"] != "overall"]
+    assert len(overall) == 1
+    assert overall[0]["passed"] == all(r["passed"] for r in others)
+    assert overall[0]["detail"] == f"checks={len(others)}"
