@@ -36,14 +36,17 @@ def duplicate_groups(df: DataFrame, cols: list[str]) -> DataFrame:
 def profile_table(df: DataFrame, label: str, key: list[str], exclude_from_duplicates: tuple[str, ...] = ()) -> DataFrame:
     """Rows, columns, fully repeated rows, NULL-key rows, repeated keys and missing cells."""
     content = [c for c in df.columns if c not in exclude_from_duplicates]
-    base = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        count_where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).alias("key_null_rows"),
-        reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns]).alias("missing_cells"),
-    )
-    dup = duplicate_groups(df, content).select(F.col("surplus_rows").alias("duplicate_rows"))
-    rep = duplicate_groups(df, key).select(F.col("surplus_rows").alias("key_repeat_rows"))
-    out = merge_single_rows(base, dup, rep)
+    if set(key) <= set(content):
+        out = _nested_profile(df, key, content)
+    else:
+        base = df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            count_where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).alias("key_null_rows"),
+            reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns]).alias("missing_cells"),
+        )
+        dup = duplicate_groups(df, content).select(F.col("surplus_rows").alias("duplicate_rows"))
+        rep = duplicate_groups(df, key).select(F.col("surplus_rows").alias("key_repeat_rows"))
+        out = merge_single_rows(base, dup, rep)
     return out.select(
         F.lit(label).alias("table_name"),
         "row_count",
@@ -55,6 +58,33 @@ def profile_table(df: DataFrame, label: str, key: list[str], exclude_from_duplic
     )
 
 
+def _nested_profile(df: DataFrame, key: list[str], content: list[str]) -> DataFrame:
+    """The profile in one scan when the key is part of the compared content.
+
+    Rows are first grouped by their whole content (map-side partial counts, so repeated rows cost
+    one partial row per task); those distinct rows are then grouped by key. Every measure is a sum
+    over the two levels, so the table is read once instead of once per measure."""
+    others = [c for c in df.columns if c not in content]
+    row_nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in content])
+    distinct_rows = df.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.sum(reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in others])) if others else F.lit(0)).alias("_other_nulls"),
+    )
+    per_key = distinct_rows.groupBy(*key).agg(
+        F.sum("_n").alias("_kn"),
+        F.sum(F.col("_n") - 1).alias("_dup"),
+        F.sum(row_nulls * F.col("_n") + F.col("_other_nulls")).alias("_miss"),
+    )
+    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    return per_key.agg(
+        F.coalesce(F.sum("_kn"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(key_null, F.col("_kn"))), F.lit(0)).cast("bigint").alias("key_null_rows"),
+        F.coalesce(F.sum("_miss"), F.lit(0)).cast("bigint").alias("missing_cells"),
+        F.coalesce(F.sum("_dup"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.col("_kn") - 1), F.lit(0)).cast("bigint").alias("key_repeat_rows"),
+    )
+
+
 def missing_profile(df: DataFrame, label: str) -> DataFrame:
     """NULL count and rate per column, one wide aggregate unpivoted to long form."""
     n = F.count(F.lit(1))

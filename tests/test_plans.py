@@ -46,3 +46,27 @@ def test_raw_quality_report_overall_row(spark, data_root):
     assert len(overall) == 1
     assert overall[0]["passed"] == all(r["passed"] for r in others)
     assert overall[0]["detail"] == f"checks={len(others)}"
+
+
+def test_table_profile_matches_brute_force(spark, data_root):
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from orderlens.plans.quality import table_profile
+    from orderlens.schemas import SPECS
+    from orderlens.sources.tables import read_table
+
+    data_dir = f"{data_root}/odd"
+    got = {r["table_name"]: r.asDict() for r in table_profile(spark, data_dir).collect()}
+    for n, r in got.items():
+        spec = SPECS[n]
+        df = read_table(spark, data_dir, n)
+        content = [c for c in df.columns if c != spec.surrogate]
+        key = list(spec.key)
+        rows = df.count()
+        assert r["row_count"] == rows
+        assert r["duplicate_rows"] == rows - df.select(*content).distinct().count()
+        assert r["key_repeat_rows"] == rows - df.select(*key).distinct().count()
+        assert r["key_null_rows"] == df.filter(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).count()
+        assert r["missing_cells"] == sum(df.filter(F.col(c).isNull()).count() for c in df.columns)
