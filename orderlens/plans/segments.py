@@ -44,10 +44,16 @@ def category_scorecard(spark: SparkSession, data_dir: str, min_orders: int = 30)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str, min_orders: int = 30) -> DataFrame:
-    c, members = _line_members(spark, data_dir, F.col("seller_id"))
-    with_lines = members.select("order_id", "is_review_eligible", "selected_review_score").distinct()
-    overall = G.overall_mean_score(with_lines)
-    card = G.scorecard(members.withColumnRenamed("_label", "seller_id"), "seller_id", overall, min_orders)
+    # Sellers come straight from the lines: the product and category joins add nothing to a
+    # (order, seller) pair, so they are left out of this plan.
+    t = tables(spark, data_dir)
+    c = clean(spark, data_dir)
+    lines = U.distinct_lines(t.order_lines)
+    labels = lines.select("order_id", "seller_id").distinct()
+    members = c.select(*ORDER_COLS).join(labels, "order_id", "inner")
+    # The clean table holds one row per order, so a semi join counts each order with lines once.
+    with_lines = c.join(lines.select("order_id"), "order_id", "left_semi")
+    card = G.scorecard(members, "seller_id", G.overall_mean_score(with_lines), min_orders)
     return conform(card, "seller_id string, " + SCORECARD_COLS)
 
 
