@@ -186,3 +186,42 @@ def read_back_summary(spark: SparkSession, path: str, key: str, columns: list[st
     first_file = summary.select("_first_file").first()[0]
     header = first_line(spark, f"{path.rstrip('/')}/{first_file}") if first_file else ",".join(columns)
     return summary.select("data_rows", "distinct_keys", "first_key", "last_key", F.lit(header).alias("header"))
+
+
+def read_csv_inferred(
+    spark: SparkSession, path: str, date_cols: list[str] | tuple[str, ...] = (), sampling_ratio: float = 1.0
+) -> DataFrame:
+    """CSV with a header, column types inferred from the data and the named columns parsed as
+    ``yyyy-MM-dd HH:mm:ss`` timestamps (an unparseable value becomes NULL).
+
+    This is the quick path for exploratory reads; the typed loader is the checked one. Inference
+    reads the sampled rows once before the real scan, so on very large inputs pass a
+    ``sampling_ratio`` below 1. Date columns are read as text first so that inference cannot turn
+    them into another type; the parse then runs inside Spark's generated code."""
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("preferDate", False)
+    )
+    df = reader.csv(path)
+    if not date_cols:
+        return df
+    missing = [c for c in date_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"date columns {missing} are not in {path}")
+    schema = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name in date_cols else f.dataType, True) for f in df.schema.fields]
+    )
+    typed = reader.schema(schema).csv(path)
+    return typed.select(
+        *[
+            F.try_to_timestamp(F.col(c).cast("string"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias(c)
+            if c in date_cols
+            else F.col(c)
+            for c in typed.columns
+        ]
+    )

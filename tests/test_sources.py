@@ -93,3 +93,29 @@ def test_manifest_digest(spark, tmp_path):
     digest = hashlib.sha256(open(a, "rb").read()).hexdigest().upper()
     assert rows["a.parquet"]["sha256"] == digest == rows["b.parquet"]["sha256"]
     assert rows["a.parquet"]["size_bytes"] == 10
+
+
+def test_read_csv_inferred_types_and_dates(spark, tmp_path):
+    from orderlens.sources.csv_io import read_csv_inferred
+
+    # Made-up rows for the test: a quoted line break, an empty cell and an unparseable date.
+    path = tmp_path / "orders.csv"
+    path.write_text(
+        "order_id,items,price,purchased,note\n"
+        'a,1,10.5,2017-01-02 03:04:05,"two\nlines"\n'
+        "b,2,,2017-13-40 00:00:00,plain\n"
+        "c,3,7.25,,\n",
+        encoding="utf-8",
+    )
+    df = read_csv_inferred(spark, str(path), ["purchased"])
+    types = dict(df.dtypes)
+    assert types["items"] == "int"
+    assert types["price"] == "double"
+    assert types["purchased"] == "timestamp_ntz"
+    rows = {r["order_id"]: r for r in df.collect()}
+    assert len(rows) == 3
+    assert str(rows["a"]["purchased"]) == "2017-01-02 03:04:05"
+    assert rows["b"]["purchased"] is None
+    assert rows["c"]["purchased"] is None
+    assert rows["a"]["note"] == "two\nlines"
+    assert rows["b"]["price"] is None
