@@ -4,8 +4,10 @@ The ranking is answer time, creation date, review_id, review_row_id, each descen
 Instead of a window with a sort per partition, the choice is made with three nested hash aggregates
 keyed by (order, answer, creation) -> (order, answer) -> order, each taking ``max(struct(...))``:
 Spark orders a NULL struct field below any value, so ``max`` is exactly "descending, NULL last".
-The nested levels also yield the tie counts that decide the selection basis. One hash shuffle on
-order_id feeds all three levels because each grouping contains order_id.
+The nested levels also yield the tie counts that decide the selection basis. Each level combines
+its rows map-side before its own shuffle, and the first two levels are keyed finer than the order,
+so an order with a very large share of all reviews is reduced across many tasks instead of being
+sorted whole by one.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def review_state(reviews: DataFrame) -> DataFrame:
         "review_row_id",
         "review_score",
         is_valid_score(F.col("review_score")).alias("_valid"),
-    ).repartition("order_id")
+    )
 
     valid_score = F.when(F.col("_valid"), F.col("review_score"))
     lvl1 = r.groupBy("order_id", ANSWER, CREATION).agg(

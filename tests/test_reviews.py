@@ -122,11 +122,17 @@ def test_unresolved_ties(spark):
     assert [(t["order_id"], t["review_rows"], t["distinct_scores"]) for t in ties] == [("o1", 2, 2)]
 
 
-def test_one_shuffle_feeds_the_three_levels(spark):
+def test_every_level_combines_before_its_shuffle(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = R.review_order_stats(reviews_df(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # No whole-order repartition: a hot order must not land in one task before any reduction.
+    assert "REPARTITION_BY_COL" not in plan
+    assert len(exchanges) == 3
+    for i in exchanges:
+        assert "partial_" in lines[i + 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
