@@ -142,7 +142,7 @@ def legacy_order_fact(orders: DataFrame, shoppers: DataFrame, lines: DataFrame,
     Children stay NULL for orders without them. Every join is declared many-to-one and checked."""
     items = U.distinct_lines(lines).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("product_count"),
+        F.count_distinct("product_id").cast("bigint").alias("product_count"),
         F.sum("price").alias("price_total"),
         F.sum("freight_value").alias("freight_total"),
     ).withColumn("gmv", F.col("price_total") + F.col("freight_total"))

@@ -1,9 +1,10 @@
 """Order-grain roll-ups of order lines and payments.
 
 Lines and payments fan out per order, so each is reduced to one row per order before any join
-(joining children directly multiplies rows). Repeated identical rows are dropped first. Both
-de-duplication and the roll-up are keyed by order_id, so one hash shuffle on order_id serves both:
-a hash partitioning on order_id satisfies every grouping that contains order_id.
+(joining children directly multiplies rows). Repeated identical rows are dropped first. The
+de-duplication is keyed by the whole row and the roll-up by order_id; each combines rows map-side
+before its shuffle, so an order holding a large share of all lines is spread over many tasks by
+the whole-row key and reaches the order-keyed shuffle already reduced to one partial row per task.
 """
 
 from __future__ import annotations
@@ -14,11 +15,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.common import flag
 
 
-def distinct_rows(df: DataFrame, partition_key: str | None = "order_id") -> DataFrame:
-    """Drop rows repeated in every column; hash on ``partition_key`` first so later order-keyed
-    aggregations reuse the same partitioning."""
-    if partition_key:
-        df = df.repartition(partition_key)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop rows repeated in every column (a whole-row hash aggregate with map-side combining)."""
     return df.dropDuplicates()
 
 
@@ -55,20 +53,26 @@ def enrich_line_categories(lines: DataFrame, products: DataFrame, category_names
 def order_items_rollup(enriched_lines: DataFrame) -> DataFrame:
     """Per order with lines: counts, sums, price statistics and category summary.
 
-    Per-order distinct counts use ``size(collect_set)``: an order holds a handful of lines, so the
-    sets are small, and this avoids the Expand + second shuffle of several COUNT(DISTINCT)."""
+    Distinct counts are ``count_distinct``, which Spark plans as an aggregate keyed by (order,
+    value) below the per-order one: an order with a very large share of all lines is then reduced
+    across many tasks and never gathered into one in-memory set. The single category is the
+    minimum of a one-value group. The mean price divides the exact decimal sum, so it does not
+    depend on the order in which partial sums arrive."""
     cat = F.col("product_category_name")
+    cat_en = F.col("product_category_name_english")
     return enriched_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
-        F.size(F.collect_set("seller_id")).cast("bigint").alias("distinct_sellers"),
-        F.collect_set(cat).alias("_cats"),
-        F.collect_set("product_category_name_english").alias("_cats_en"),
+        F.count_distinct("product_id").alias("distinct_products"),
+        F.count_distinct("seller_id").alias("distinct_sellers"),
+        F.count_distinct(cat).alias("_n_cats"),
+        F.count_distinct(cat_en).alias("_n_cats_en"),
+        F.min(cat).alias("_cat"),
+        F.min(cat_en).alias("_cat_en"),
         F.sum("price").alias("price_sum"),
+        F.count("price").alias("_n_price"),
         F.sum("freight_value").alias("freight_sum"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg(F.col("price").cast("double")).alias("mean_price"),
         F.max("has_missing_category").alias("any_missing_category"),
         F.max("has_untranslated_category").alias("any_untranslated"),
     ).select(
@@ -76,19 +80,19 @@ def order_items_rollup(enriched_lines: DataFrame) -> DataFrame:
         "item_count",
         "distinct_products",
         "distinct_sellers",
-        F.size("_cats").cast("bigint").alias("distinct_categories"),
+        F.col("_n_cats").cast("bigint").alias("distinct_categories"),
         flag(F.col("distinct_sellers") > 1).alias("has_multiple_sellers"),
         flag(F.col("distinct_products") > 1).alias("has_multiple_products"),
         flag(F.col("item_count") > 1).alias("has_multiple_items"),
-        flag(F.size("_cats") > 1).alias("has_multiple_categories"),
+        flag(F.col("_n_cats") > 1).alias("has_multiple_categories"),
         "price_sum",
         "freight_sum",
         (F.col("price_sum") + F.col("freight_sum")).alias("items_total"),
         "min_price",
         "max_price",
-        "mean_price",
-        F.when(F.size("_cats") == 1, F.col("_cats")[0]).alias("single_category"),
-        F.when((F.size("_cats") == 1) & (F.size("_cats_en") == 1), F.col("_cats_en")[0]).alias("single_category_english"),
+        (F.col("price_sum").cast("double") / F.col("_n_price")).alias("mean_price"),
+        F.when(F.col("_n_cats") == 1, F.col("_cat")).alias("single_category"),
+        F.when((F.col("_n_cats") == 1) & (F.col("_n_cats_en") == 1), F.col("_cat_en")).alias("single_category_english"),
         F.col("any_missing_category").cast("int").alias("any_missing_category"),
         F.col("any_untranslated").cast("int").alias("any_untranslated"),
     )
@@ -100,7 +104,6 @@ def payment_type_totals(payments: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("type_value"),
         F.count(F.lit(1)).alias("type_records"),
         F.max("payment_installments").alias("type_max_installments"),
-        F.collect_list("payment_sequential").alias("type_seq"),
     )
 
 
@@ -108,7 +111,9 @@ def order_payments_rollup(payments: DataFrame) -> DataFrame:
     """Per order with payments: records, total, types, instalments, flags and the primary type.
 
     The primary type is the one with the largest summed value, ties to the first in binary string
-    order: ``min(struct(-value, type))`` picks it in the same aggregate, with no self-join."""
+    order: ``min(struct(-value, type))`` picks it in the same aggregate, with no self-join. The
+    sequence numbers of n records are exactly 1..n when they are n distinct values from 1 to n, so
+    the gap flag needs only counts and bounds, never the list of an order's records."""
     by_type = payment_type_totals(payments)
     agg = by_type.groupBy("order_id").agg(
         F.sum("type_records").alias("payment_records"),
@@ -116,10 +121,15 @@ def order_payments_rollup(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_types"),
         F.max("type_max_installments").alias("max_installments"),
         F.min(F.struct((-F.col("type_value")).alias("neg"), F.col("payment_type").alias("t"), F.col("type_value").alias("v"))).alias("_primary"),
-        F.flatten(F.collect_list("type_seq")).alias("_seq"),
     )
-    seq = F.sort_array(F.col("_seq"))
-    return agg.select(
+    seq = payments.groupBy("order_id").agg(
+        F.count_distinct("payment_sequential").alias("_seq_distinct"),
+        F.min("payment_sequential").alias("_seq_min"),
+        F.max("payment_sequential").alias("_seq_max"),
+    )
+    n = F.col("payment_records")
+    exact = (F.col("_seq_distinct") == n) & (F.col("_seq_min") == 1) & (F.col("_seq_max") == n)
+    return agg.join(seq, "order_id", "inner").select(
         "order_id",
         F.col("payment_records").cast("bigint").alias("payment_records"),
         "payment_total",
@@ -127,8 +137,18 @@ def order_payments_rollup(payments: DataFrame) -> DataFrame:
         F.col("max_installments").cast("bigint").alias("max_installments"),
         flag(F.col("payment_records") > 1).alias("has_multiple_payments"),
         flag(F.col("distinct_types") > 1).alias("has_multiple_types"),
-        flag(seq != F.sequence(F.lit(1).cast("bigint"), F.col("payment_records").cast("bigint"))).alias("has_sequence_gap"),
-        seq.alias("payment_sequence"),
+        flag(~F.coalesce(exact, F.lit(False))).alias("has_sequence_gap"),
         F.col("_primary")["t"].alias("primary_payment_type"),
         F.col("_primary")["v"].alias("primary_type_value"),
     )
+
+
+def gap_sequences(payments: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The sorted sequence numbers of each order whose numbering is not 1..n (the list is the
+    result asked for, so it is built only for those orders)."""
+    gaps = rollup.filter(F.col("has_sequence_gap") == 1).select("order_id")
+    rows = payments.join(gaps, "order_id", "left_semi")
+    return rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_rows"),
+        F.sort_array(F.collect_list(F.col("payment_sequential").cast("bigint"))).alias("sequence"),
+    )

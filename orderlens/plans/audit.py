@@ -58,13 +58,21 @@ def delivery_metric_set(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _reshuffled(df: DataFrame, offset: int) -> DataFrame:
+    """The same rows spread round-robin over a different number of partitions than the scan gave
+    them (the session's shuffle partition count plus ``offset``), so a rerun sees other partition
+    boundaries and row orders while keeping the cluster's full parallelism."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n + offset)
+
+
 def reconcile_metrics(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
     """Rerun stability: the headline metrics computed from the tables as read, against a rerun
     from a differently partitioned copy of the same tables. A deterministic build passes every
     metric."""
     t = tables(spark, data_dir)
     expected = delivery_metric_set(t.purchase_orders, t.order_reviews)
-    actual = delivery_metric_set(t.purchase_orders.repartition(3), t.order_reviews.repartition(5))
+    actual = delivery_metric_set(_reshuffled(t.purchase_orders, 1), _reshuffled(t.order_reviews, 3))
     return conform(RC.reconcile_metrics(expected, actual, tolerance), "metric_name string, expected double, actual double, passed boolean")
 
 
@@ -74,10 +82,10 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     left = D.build_order_analysis(t.purchase_orders, t.order_reviews, t.order_lines, t.order_payments, t.products, t.category_names)
     right = D.build_order_analysis(
-        t.purchase_orders.repartition(3),
-        t.order_reviews.repartition(5),
-        t.order_lines.repartition(7),
-        t.order_payments.repartition(2),
+        _reshuffled(t.purchase_orders, 1),
+        _reshuffled(t.order_reviews, 3),
+        _reshuffled(t.order_lines, 5),
+        _reshuffled(t.order_payments, 7),
         t.products,
         t.category_names,
     )

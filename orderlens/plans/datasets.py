@@ -102,10 +102,8 @@ def primary_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = U.order_payments_rollup(U.distinct_payments(tables(spark, data_dir).order_payments))
-    gaps = r.filter(F.col("has_sequence_gap") == 1).select(
-        "order_id", F.size("payment_sequence").alias("payment_rows"), F.col("payment_sequence").alias("sequence")
-    )
+    payments = U.distinct_payments(tables(spark, data_dir).order_payments)
+    gaps = U.gap_sequences(payments, U.order_payments_rollup(payments))
     return conform(gaps, "order_id string, payment_rows bigint, sequence array<bigint>")
 
 

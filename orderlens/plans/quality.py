@@ -162,7 +162,7 @@ def customer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (
         s.filter(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")
-        .agg(F.size(F.collect_set("customer_id")).alias("_ids"))
+        .agg(F.count_distinct("customer_id").alias("_ids"))
         .agg(F.count(F.lit(1)).alias("distinct_persons"), count_where(F.col("_ids") > 1).alias("persons_with_several_ids"))
     )
     return conform(

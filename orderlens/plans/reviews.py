@@ -54,7 +54,7 @@ def review_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     r = tables(spark, data_dir).order_reviews
     per = r.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.size(F.collect_set("review_score")).alias("scores"),
+        F.count_distinct("review_score").alias("scores"),
     )
     out = per.agg(
         F.count(F.lit(1)).alias("reviewed_orders"),
