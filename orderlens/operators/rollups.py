@@ -150,5 +150,6 @@ def gap_sequences(payments: DataFrame, rollup: DataFrame) -> DataFrame:
     rows = payments.join(gaps, "order_id", "left_semi")
     return rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_rows"),
-        F.sort_array(F.collect_list(F.col("payment_sequential").cast("bigint"))).alias("sequence"),
+        # One-element arrays keep a NULL number in the list (collect_list skips NULL values).
+        F.sort_array(F.flatten(F.collect_list(F.array(F.col("payment_sequential").cast("bigint"))))).alias("sequence"),
     )

@@ -136,3 +136,19 @@ def test_every_level_combines_before_its_shuffle(spark):
     for i in exchanges:
         assert "partial_" in lines[i + 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_order_spread_over_many_partitions(spark):
+    # One order holds a third of all rows, spread over many input partitions, with many ties.
+    rng = random.Random(11)
+    rows = []
+    for i in range(1500):
+        order = "hot" if i % 3 == 0 else f"o{rng.randrange(200)}"
+        answer = None if rng.random() < 0.1 else ts(rng.randrange(1, 3), rng.randrange(2))
+        rows.append((i, rng.choice(["a", "b", "c"]), order, rng.choice([None, 1, 2, 3, 4, 5, 7]), ts(rng.randrange(1, 3)), answer))
+    df = reviews_df(spark, rows).repartition(16)
+    sel = {r["order_id"]: r for r in R.select_order_reviews(df).collect()}
+    assert {o: r["review_row_id"] for o, r in sel.items()} == brute_force(rows)
+    hot = [r for r in rows if r[2] == "hot"]
+    assert sel["hot"]["review_record_count"] == len(hot)
+    assert sel["hot"]["valid_review_count"] == sum(1 for r in hot if r[3] is not None and 1 <= r[3] <= 5)
