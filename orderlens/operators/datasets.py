@@ -33,6 +33,13 @@ def checked_join(left: DataFrame, right: DataFrame, on: str | list[str], how: st
         ok = F.when(keyed & (F.col("_key_rows") > 1), F.raise_error(F.lit(msg))).otherwise(F.lit(True))
         return df.withColumn("_key_rows", n).filter(ok).drop("_key_rows")
 
+    if how in ("left", "left_outer", "inner", "left_semi", "left_anti"):
+        # Right rows with a NULL key can never match in these joins; dropping them first keeps them
+        # from piling up in one window partition.
+        present = F.lit(True)
+        for k in keys:
+            present = present & F.col(k).isNotNull()
+        right = right.filter(present)
     r = guard(right, "right")
     left_in = guard(left, "left") if cardinality == "one_to_one" else left
     return left_in.join(r, keys, how)

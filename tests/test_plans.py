@@ -70,3 +70,18 @@ def test_table_profile_matches_brute_force(spark, data_root):
         assert r["key_repeat_rows"] == rows - df.select(*key).distinct().count()
         assert r["key_null_rows"] == df.filter(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).count()
         assert r["missing_cells"] == sum(df.filter(F.col(c).isNull()).count() for c in df.columns)
+
+
+def test_checked_join_ignores_null_right_keys_and_rejects_repeats(spark):
+    import pytest
+
+    from orderlens.operators.datasets import checked_join
+
+    # Made-up rows: right-side NULL keys (which never match) and one repeated key.
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    right = spark.createDataFrame([("a", "x"), (None, "n1"), (None, "n2")], "k string, w string")
+    rows = sorted(checked_join(left, right, "k", "left").collect(), key=lambda r: r["v"])
+    assert [(r["k"], r["v"], r["w"]) for r in rows] == [("a", 1, "x"), ("b", 2, None), (None, 3, None)]
+    repeated = spark.createDataFrame([("a", "x"), ("a", "y")], "k string, w string")
+    with pytest.raises(Exception):
+        checked_join(left, repeated, "k", "left").collect()
