@@ -47,25 +47,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that all machines share: ``spark.checkpoint.dir`` or, where a session has none, the folder
+    given to ``ensure_checkpoint_dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so that lost executors can be
-    replaced without recomputing from scratch. It must be set by the cluster (or by a test).
+    replaced without recomputing from scratch.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir or call ensure_checkpoint_dir")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback) -> str:
-    """Set ``spark.checkpoint.dir`` only when the session has none (tests). ``fallback`` is a path
-    or a callable returning one, called only when needed."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", fallback() if callable(fallback) else fallback)
+    """Use ``fallback`` (a shared path, or a callable returning one) only where the session names no folder."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(fallback() if callable(fallback) else fallback)
     return shared_dir(spark)
 
 
