@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, jaccard_join, language, mixing, toxicity
+from orderlens.llm import bpe, html_text, jaccard_join, language, mixing, token_store, toxicity, vector_dedup, vector_search, warc
 from orderlens.llm.storage import read_table
+from orderlens.session import fresh_path
 
 
 def _rest(doc_id: str, parts: int):
@@ -51,3 +52,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language(docs.where(_rest("doc_id", 4) != 2))
     found = docs.select("doc_id", (_rest("doc_id", 4) == 2).alias("held_out"), language.language_of(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids written to a token store and read back: where they start, how many they are, and their crc32."""
+    path = fresh_path(spark, "token-store")
+    lengths = token_store.write_token_store(read_table(spark, data_dir, "documents"), bpe.vocabulary_path(name="byte_bpe_50k.json"), path)
+    return token_store.read_token_store(spark, path, lengths).drop("ids")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return vector_dedup.vector_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and whether it is stored or refers to an equal one."""
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), fresh_path(spark, "archives"))
+    return warc.read_archives(spark, files).drop("payload")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", html_text.extracted_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
