@@ -194,6 +194,15 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n long, h1 long, h2 long, head array<long>")
 
 
+def _without_nested(regions: DataFrame) -> DataFrame:
+    """``regions`` (region, doc_id, n) without those that lie wholly in the first region of their own pivot."""
+    first = regions.groupBy(F.col("doc_id").alias("region")).agg(F.min("region").alias("outer"))
+    inner = regions.join(first.where("outer <> region"), "region").select("region", "outer", "doc_id")
+    held = regions.select(F.col("region").alias("outer"), "doc_id", F.lit(1).alias("held"))
+    nested = inner.join(held, ["outer", "doc_id"], "left").groupBy("region").agg(F.count("*").alias("all"), F.count("held").alias("held")).where("held = all")
+    return regions.join(nested.select("region"), "region", "left_anti")
+
+
 def _link_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Join each (region, part) of rows (region, part, doc_id, text) within itself: (region, doc_id, root, near).
 
@@ -240,7 +249,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     heads = signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n", F.explode("head").alias("shingle")).repartition("shingle")
     pivots = heads.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last")
-    regions = settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.max("n").alias("n")))
+    regions = settled(_without_nested(settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.max("n").alias("n")))))
     parts = regions.groupBy("region").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     members = regions.join(parts, "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     large = members.where("parts > 1")
