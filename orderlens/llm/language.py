@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.adam import Adam
 from orderlens.llm.bytetext import flat_bytes, slices
+from orderlens.llm.storage import hashed_share
 
 WINDOW, EMBED, FILTERS = 256, 8, 16
 WIDTHS = (2, 3, 4)
@@ -127,15 +128,10 @@ def identify(model: LanguageModel | None, texts: Sequence[str | None]) -> tuple[
 
 
 def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS, max_languages: int = MAX_LANGUAGES) -> LanguageModel | None:
-    """Fit to documents with a lang: at most ``max_texts`` for each of the ``max_languages`` most frequent ones, chosen by a hash of doc_id."""
+    """Fit to documents with a lang: about ``max_texts`` at most for each of the ``max_languages`` most frequent ones, chosen by a hash of doc_id."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    languages = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    if not languages:
-        return None
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    some = known.limit(0)
-    for lang in languages:
-        some = some.union(known.where(F.col("lang") == lang).orderBy(*order).limit(max_texts))
+    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    some = hashed_share(known.join(F.broadcast(frequent.select("lang")), "lang"), "doc_id", max_texts, by="lang")
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(some.distinct()), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"]).toPandas()
     rows = rows.sort_values(["doc_id", "lang"])
     return train_language(rows["text"].tolist(), rows["lang"].tolist())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.adam import Adam
 from orderlens.llm.bytetext import flat_bytes, slices
+from orderlens.llm.storage import hashed_share
 
 WINDOW, STRIDE, HIDDEN, BITS = 32, 16, 8, 18
 PIECES = (3, 4, 5, 6)
@@ -235,14 +236,13 @@ def score_texts(model: ToxicityModel | None, texts: Sequence[str | None]) -> np.
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN) -> ToxicityModel | None:
-    """Fit to labelled documents: at most ``max_toxic`` toxic and ``max_clean`` clean ones, chosen by a hash of doc_id.
+    """Fit to labelled documents: about ``max_toxic`` toxic and ``max_clean`` clean ones at most, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and toxic (0 or 1); other values and NULLs are left out, and of several labels
     of one document the highest holds.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    some = known.where("toxic = 1").orderBy(*order).limit(max_toxic).union(known.where("toxic = 0").orderBy(*order).limit(max_clean))
+    some = hashed_share(known.where("toxic = 1"), "doc_id", max_toxic).union(hashed_share(known.where("toxic = 0"), "doc_id", max_clean))
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").dropDuplicates(["doc_id"]).toPandas()
     rows = rows.sort_values("doc_id")
     return train_toxicity(rows["text"].tolist(), rows["toxic"].tolist())

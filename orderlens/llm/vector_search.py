@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import settled
+from orderlens.llm.storage import hashed_share, settled
 
-#: Vectors that centroids, the number of lists to read and first bounds are learned from, at most.
+#: Vectors that centroids, the number of lists to read and first bounds are learned from, about.
 SAMPLE = 16_384
 DIMENSIONS, CERTAINTY = 16, 2.1
 #: Share of the sample's true neighbours that the lists read must hold.
@@ -51,7 +51,7 @@ def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
 
 def build_index(vectors: DataFrame, rows: int, neighbours: int, seed: int = 3) -> ListIndex:
     """Learn centroids from a sample chosen by a hash of vec_id, and how many lists a query must read."""
-    some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    some = hashed_share(vectors, "vec_id", SAMPLE).toPandas().sort_values("vec_id")
     x, rng = unit(np.stack(some["embedding"]).astype(np.float64)).astype(np.float32), np.random.default_rng(seed)
     centroids = x[: max(1, min(1024, int(rows**0.5) // 2, len(x)))].copy()
     for _ in range(10):

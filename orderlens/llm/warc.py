@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import settled
+from orderlens.llm.storage import hashed_share, settled
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES, SAMPLE_PAGES, SAMPLE_BYTES = 65_536, 1000, 16_384
@@ -94,7 +94,7 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
     shared = keyed.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     rows = keyed.join(shared.where("n > 1").select("digest", "first"), "digest", "left").withColumn("first", F.expr("nullif(first, page_id)"))
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-    some = pages.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select("page_id", "url", F.substring(body, 1, SAMPLE_BYTES).alias("payload")).toPandas()
+    some = hashed_share(pages, "page_id", SAMPLE_PAGES).select("page_id", "url", F.substring(body, 1, SAMPLE_BYTES).alias("payload")).toPandas()
     dictionary = build_dictionary([record(None if pd.isna(i) else int(i), u, bytes(p), "0" * 64, None, date) for i, u, p in some.itertuples(index=False)])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
