@@ -3,7 +3,7 @@
 Similarity of at least t is a distance of at most r = 1 - t, and that distance is a metric:
 
 1. Documents with equal sets are one class; its smallest doc_id stands for it from here on.
-2. Similar sets must share one of the first few shingles in any fixed order. Shingles that many documents
+2. Similar sets must share some of the first few shingles in any fixed order. Shingles that many documents
    hold come last in that order, so few documents meet there. The smallest document that meets others at a
    shingle is their pivot; pivot and documents form a region, and every similar pair shares one.
 3. A region is joined recursively: new pivots divide it into Voronoi cells, and a document also enters the
@@ -85,9 +85,10 @@ def _batched_sets(texts: Sequence[str | None], words: int) -> Iterator[tuple[int
         yield from enumerate(shingle_sets(texts[i:j], words), i)
 
 
-def _needed(n: np.ndarray | int, percent: int):
-    """The shingles that a set of n shares with any similar set, at least."""
-    return -(-n * percent // 100)
+def _head(n: int, percent: int) -> int:
+    """How many of its first shingles a set of n looks at. Similar sets share so many shingles that at least
+    1 + m // 20 of them are among those looked at on either side, m being the smaller set's size."""
+    return n - -(-n * percent // 100) + 1 + n // 20
 
 
 def _overlaps(sets: list[np.ndarray], others: list[np.ndarray] | None = None) -> np.ndarray:
@@ -155,13 +156,15 @@ def link_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and their counts. Each batch of documents reports those it holds several times."""
+    """The most frequent shingles, sorted, and their counts. Each stretch of a few thousand documents reports those it holds several times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s for _, s in _batched_sets(batch["text"].tolist(), words)]
-            value, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            yield pd.DataFrame({"shingle": value[n > 3].view(np.int64), "n": n[n > 3]})
+            texts = batch["text"].tolist()
+            for i, j in slices(texts, 4_000_000):
+                sets = [s for _, s in _batched_sets(texts[i:j], words)]
+                value, n = np.unique(np.concatenate(sets), return_counts=True)
+                yield pd.DataFrame({"shingle": value[n > 2].view(np.int64), "n": n[n > 2]})
 
     counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.where("n > 20").orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
@@ -186,7 +189,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     if often.any():
                         head = np.concatenate([s[~often], s[often][np.lexsort((s[often], times[at[often]]))]])
                 names = np.array([s.sum(dtype=np.uint64), _mixed(s).sum(dtype=np.uint64)], np.uint64).view(np.int64)
-                rows.append((n, *names.tolist(), head[: n - _needed(n, percent) + 1].view(np.int64) if n else np.zeros(0, np.int64)))
+                rows.append((n, *names.tolist(), head[: _head(n, percent)].view(np.int64) if n else np.zeros(0, np.int64)))
             out = pd.DataFrame(rows, columns=["n", "h1", "h2", "head"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
@@ -194,6 +197,15 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n long, h1 long, h2 long, head array<long>")
 
 
+def _with_partners(met: DataFrame, percent: int) -> DataFrame:
+    """(region, doc_id, n) of documents that share enough shingles with others for a similar one to be among them."""
+    # A similar set has at least percent / 100 of a document's shingles; see _head for how many of them meet.
+    enough = met.groupBy("doc_id").agg(F.sum("shared").alias("all"), F.max("n").alias("size")).where(f"all >= 1 + size * {percent} div 100 div 20")
+    kept = met.join(enough.select("doc_id"), "doc_id")
+    several = kept.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    return kept.join(several, "region").select("region", "doc_id", "n")
+
+
 def _without_nested(regions: DataFrame) -> DataFrame:
     """``regions`` (region, doc_id, n) without those that lie wholly in the first region of their own pivot."""
     first = regions.groupBy(F.col("doc_id").alias("region")).agg(F.min("region").alias("outer"))
@@ -249,7 +261,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     heads = signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n", F.explode("head").alias("shingle")).repartition("shingle")
     pivots = heads.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last")
-    regions = settled(_without_nested(settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.max("n").alias("n")))))
+    met = settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.max("n").alias("n"), F.count("*").alias("shared")))
+    regions = settled(_without_nested(settled(_with_partners(met, percent))))
     parts = regions.groupBy("region").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     members = regions.join(parts, "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     large = members.where("parts > 1")

@@ -16,7 +16,7 @@ import regex
 
 #: The split pattern of public byte-level vocabularies of about 50,000 tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT = 300_000
+KEPT = 150_000
 
 #: Unicode's White_Space property. Python's own \s also takes U+001C to U+001F.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
