@@ -52,8 +52,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function of {a}, {b} and {x} did not converge")
 
 
 def betainc_regularized(a: float, b: float, x: float) -> float:
@@ -73,6 +73,8 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
+    if df > 1e6:  # the normal tail agrees to more digits than the fraction keeps
+        return normal_two_sided(t)
     x = df / (df + t * t)
     return betainc_regularized(df / 2.0, 0.5, x)
 

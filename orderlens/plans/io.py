@@ -26,9 +26,10 @@ def export_clean_orders_csv(spark: SparkSession, data_dir: str, target: str | No
 
 
 def file_manifest(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
-    """Size and SHA-256 of the data set's files; by default the seven source tables' files."""
-    pattern = pattern or "{" + ",".join(TABLE_NAMES) + "}.parquet"
-    return conform(manifest.file_manifest(spark, data_dir, pattern), "file_name string, size_bytes bigint, sha256 string")
+    """Size and SHA-256 of the data set's files; by default the seven source tables' files,
+    part files included."""
+    places = data_dir if pattern else [f"{data_dir.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
+    return conform(manifest.file_manifest(spark, places, pattern or "*.parquet"), "file_name string, size_bytes bigint, sha256 string")
 
 
 def dataset_builders(t: Tables) -> dict:

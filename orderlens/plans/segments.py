@@ -152,7 +152,7 @@ def low_score_factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.struct(F.lit("seller").alias("dimension"), F.col("seller_id").alias("value")),
                 F.struct(
                     F.lit("photos_qty").alias("dimension"),
-                    F.coalesce(F.least(F.col("product_photos_qty"), F.lit(5)).cast("string"), F.lit("unknown")).alias("value"),
+                    F.coalesce(F.col("product_photos_qty").cast("string"), F.lit("unknown")).alias("value"),
                 ),
                 F.struct(F.lit("weight_band").alias("dimension"), _weight_band("product_weight_g").alias("value")),
             )

@@ -64,6 +64,10 @@ def parse_header(line: str) -> list[str]:
     return out
 
 
+#: Holds the text of records whose number of fields is wrong.
+BAD_RECORD = "_record"
+
+
 def check_header(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
     """Fail unless the file exists and its header equals the declared columns in names, case and
     order."""
@@ -82,7 +86,7 @@ def read_strings(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     one task in file order, so ids within one file are consecutive; subtracting the file's first id
     (a per-file minimum, one row per file) gives the record number even when several small files
     share a task."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*spec.columns, BAD_RECORD]])
     raw = (
         spark.read.schema(schema)
         .option("header", True)
@@ -90,6 +94,8 @@ def read_strings(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         .option("escape", '"')
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", BAD_RECORD)
+        .option("columnPruning", False)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -123,13 +129,18 @@ def _converted(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
 def cast_with_rejects(strings: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Typed rows and every rejected cell (file_name, line_number, column_name, value).
 
-    Empty cells are NULL and never rejects; string columns never reject."""
+    Empty cells are NULL and never rejects; string columns never reject. A record with too many or too few
+    fields is a reject of its own, listed whole under the column name ``_record``."""
     typed_cols, reject_items = [], []
     for f in spec.schema.fields:
         c = F.col(f.name)
         value, bad = _converted(c, f.dataType)
         typed_cols.append(value.cast(f.dataType).alias(f.name))
         reject_items.append(F.when(c.isNotNull() & bad, F.struct(F.lit(f.name).alias("column_name"), c.alias("value"))))
+    if BAD_RECORD in strings.columns:
+        # Spark gives a bad record's text only along with another column.
+        bad = F.col(BAD_RECORD).isNotNull() & F.coalesce(F.length(spec.columns[0]) >= 0, F.lit(True))
+        reject_items.append(F.when(bad, F.struct(F.lit(BAD_RECORD).alias("column_name"), F.col(BAD_RECORD).alias("value"))))
     typed = strings.select(*typed_cols)
     rejects = strings.select(
         F.col("_file").alias("file_name"),
@@ -159,6 +170,8 @@ def export_csv(df: DataFrame, path: str, columns: list[str], order_by: list[str]
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -175,7 +188,7 @@ def read_back_summary(spark: SparkSession, path: str, key: str, columns: list[st
         .withColumn("_file", F.col("_metadata.file_name"))
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    pos = F.struct("_file", "_mid", key)
+    pos = F.struct(F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long").alias("part"), "_file", "_mid", key)
     summary = back.agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_distinct(key).alias("distinct_keys"),

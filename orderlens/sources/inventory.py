@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.quality import duplicate_groups
 from orderlens.operators.relational import merge_single_rows
 from orderlens.schemas import SPECS, TABLE_NAMES
-from orderlens.sources.csv_io import first_line, parse_header, read_strings
+from orderlens.sources.csv_io import BAD_RECORD, first_line, parse_header, read_strings
 from orderlens.sources.loader import read_published
 
 
@@ -19,7 +19,7 @@ def source_target_inventory(spark: SparkSession, sources: dict[str, str], target
     for n in TABLE_NAMES:
         spec = SPECS[n]
         header = parse_header(first_line(spark, sources[n]))
-        src = read_strings(spark, sources[n], spec).drop("_file", "_line")
+        src = read_strings(spark, sources[n], spec).drop("_file", "_line", BAD_RECORD)
         tgt = read_published(spark, target, n)
         content_src = [c for c in src.columns if c != spec.surrogate]
         content_tgt = [c for c in tgt.columns if c != spec.surrogate]

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_manifest(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
-    """One row per file matching ``pattern`` under ``directory``: base name, size and upper-case
+def file_manifest(spark: SparkSession, places: str | list[str], pattern: str = "*.parquet") -> DataFrame:
+    """One row per file matching ``pattern`` at or below ``places`` (files or folders): base name, size and upper-case
     SHA-256. The binary file source reads each file in one task (up to 2 GB per file)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(directory)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(places)
     return files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.col("length").alias("size_bytes"),

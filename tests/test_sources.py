@@ -119,3 +119,36 @@ def test_read_csv_inferred_types_and_dates(spark, tmp_path):
     assert rows["c"]["purchased"] is None
     assert rows["a"]["note"] == "two\nlines"
     assert rows["b"]["price"] is None
+
+
+def test_manifest_lists_part_files(spark, tmp_path):
+    from orderlens.plans.io import file_manifest
+
+    for n in TABLE_NAMES:
+        (tmp_path / f"{n}.parquet").mkdir()
+        write(tmp_path / f"{n}.parquet" / "part-0.parquet", n)
+        write(tmp_path / f"{n}.parquet" / "part-1.parquet", n)
+    write(tmp_path / "other.parquet", "of no source table")
+    assert file_manifest(spark, str(tmp_path)).count() == 2 * len(TABLE_NAMES)
+
+
+def test_records_with_a_wrong_number_of_fields_are_rejected(spark, tmp_path):
+    header = "product_category_name,product_category_name_english\n"
+    path = write(tmp_path / "category_names.csv", header + "a,b\nc,d,EXTRA\ne\n")
+    typed, rejects = csv_io.cast_with_rejects(csv_io.read_strings(spark, path, CATEGORY_NAMES), CATEGORY_NAMES)
+    assert {(r["line_number"], r["column_name"], r["value"]) for r in rejects.collect()} == {(2, "_record", "c,d,EXTRA"), (3, "_record", "e")}
+
+
+def test_export_keeps_outer_spaces(spark, tmp_path):
+    df = spark.createDataFrame([("a", "  padded "), ("b", None)], "order_id string, v string")
+    target = str(tmp_path / "out")
+    csv_io.export_csv(df, target, ["order_id", "v"], ["order_id"])
+    assert "a,  padded \n" in "".join(p.read_text() for p in (tmp_path / "out").glob("part-*.csv")).replace('"', "")
+
+
+def test_decimal_difference_of_exactly_the_tolerance_is_no_mismatch(spark):
+    from orderlens.operators.reconcile import diff_tables
+
+    left = spark.sql("SELECT 1 k, 100000.02BD v UNION ALL SELECT 2, 5.00BD UNION ALL SELECT 3, 1.00BD")
+    right = spark.sql("SELECT 1 k, 100000.01BD v UNION ALL SELECT 2, 5.02BD UNION ALL SELECT 4, 1.00BD")
+    assert tuple(diff_tables(left, right, ["k"]).first()) == ("v", 1, 1, 1)
