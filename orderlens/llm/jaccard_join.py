@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -215,8 +216,19 @@ def _without_nested(regions: DataFrame) -> DataFrame:
     return regions.join(nested.select("region"), "region", "left_anti")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with their texts compressed, which halves what is shuffled."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "packed": [press((t or "").encode("utf-8", "replace")) for t in batch["text"]]})
+
+    return docs.mapInPandas(pack, "doc_id long, packed binary")
+
+
 def _link_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Join each (region, part) of rows (region, part, doc_id, text) within itself: (region, doc_id, root, near).
+    """Join each (region, part) of rows (region, part, doc_id, packed) within itself: (region, doc_id, root, near).
 
     ``root`` is a document of the part that doc_id is connected with, ``near`` whether it is connected with the region's pivot.
     """
@@ -235,7 +247,8 @@ def _link_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
 
         for batch in batches:
             keys = zip(batch["region"].tolist(), batch["part"].tolist(), batch["doc_id"].tolist(), strict=True)
-            for key, (_, s) in zip(keys, _batched_sets(batch["text"].tolist(), words), strict=True):
+            texts = [zstandard.decompress(x).decode() for x in batch["packed"]]
+            for key, (_, s) in zip(keys, _batched_sets(texts, words), strict=True):
                 if held and held[0][:2] != key[:2]:
                     close()
                 held.append((*key, s))
@@ -244,7 +257,7 @@ def _link_parts(rows: DataFrame, words: int, percent: int) -> DataFrame:
         close()
         yield pd.DataFrame(found, columns=["region", "doc_id", "root", "near"])
 
-    dealt = rows.select("region", "part", "doc_id", "text").repartition("region", "part").sortWithinPartitions("region", "part")
+    dealt = rows.select("region", "part", "doc_id", "packed").repartition("region", "part").sortWithinPartitions("region", "part")
     return dealt.mapInPandas(link, "region long, doc_id long, root long, near boolean")
 
 
@@ -270,7 +283,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     dealt = members.where("doc_id <> region OR parts = 1").select("region", "part", "doc_id").union(
         large.where("doc_id = region").select("region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "doc_id")
     )
-    linked = settled(_link_parts(dealt.join(docs, "doc_id"), words, percent))
+    linked = settled(_link_parts(dealt.join(_packed(docs), "doc_id"), words, percent))
     links = linked.select("doc_id", "root")
     far = settled(linked.where("NOT near").join(large.select("region", "doc_id", "n", "part", "parts"), ["region", "doc_id"]))
     if not far.isEmpty():
@@ -280,7 +293,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         guests = few.select("region", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("at"), "share", "shares", "doc_id")
         hosts = large.join(shares, "region").select("region", F.col("part").alias("at"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "shares", "doc_id")
         again = guests.union(hosts).distinct().select("region", (F.col("at") * F.col("shares") + F.col("share")).alias("part"), "doc_id")
-        links = links.union(_link_parts(again.join(docs, "doc_id"), words, percent).select("doc_id", "root"))
+        links = links.union(_link_parts(again.join(_packed(docs), "doc_id"), words, percent).select("doc_id", "root"))
     same = signed.join(classes, ["n", "h1", "h2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = components(links.toDF("a", "b").union(same).where("a <> b"))
     return signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
