@@ -198,11 +198,11 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n long, h1 long, h2 long, head array<long>")
 
 
-def _with_partners(met: DataFrame, percent: int) -> DataFrame:
+def _with_partners(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """(region, doc_id, n) of documents that share enough shingles with others for a similar one to be among them."""
     # A similar set has at least percent / 100 of a document's shingles; see _head for how many of them meet.
-    enough = met.groupBy("doc_id").agg(F.sum("shared").alias("all"), F.max("n").alias("size")).where(f"all >= 1 + size * {percent} div 100 div 20")
-    kept = met.join(enough.select("doc_id"), "doc_id")
+    enough = met.groupBy("doc_id").agg(F.sum("shared").alias("all")).join(sizes, "doc_id").where(f"all >= 1 + n * {percent} div 100 div 20")
+    kept = met.join(enough.select("doc_id", "n"), "doc_id")
     several = kept.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     return kept.join(several, "region").select("region", "doc_id", "n")
 
@@ -272,10 +272,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     docs = docs.select("doc_id", "text")
     signed = settled(_signatures(docs, words, percent))
     classes = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
-    heads = signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select("doc_id", "n", F.explode("head").alias("shingle")).repartition("shingle")
+    # Both uses of heads need both of its columns, so Spark shuffles it once.
+    heads = signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select("doc_id", F.explode("head").alias("shingle")).repartition("shingle")
     pivots = heads.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last")
-    met = settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.max("n").alias("n"), F.count("*").alias("shared")))
-    regions = settled(_without_nested(settled(_with_partners(met, percent))))
+    met = settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.count("*").alias("shared")))
+    sizes = signed.groupBy("doc_id").agg(F.max("n").alias("n"))
+    regions = settled(_without_nested(settled(_with_partners(met, sizes, percent))))
     parts = regions.groupBy("region").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     members = regions.join(parts, "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     large = members.where("parts > 1")
