@@ -16,12 +16,13 @@ The result names connected components, so pairs that are already connected need
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.bytetext import flat_bytes, slices
@@ -199,12 +200,23 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _with_partners(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """(region, doc_id, n) of documents that share enough shingles with others for a similar one to be among them."""
-    # A similar set has at least percent / 100 of a document's shingles; see _head for how many of them meet.
-    enough = met.groupBy("doc_id").agg(F.sum("shared").alias("all")).join(sizes, "doc_id").where(f"all >= 1 + n * {percent} div 100 div 20")
-    kept = met.join(enough.select("doc_id", "n"), "doc_id")
-    several = kept.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
-    return kept.join(several, "region").select("region", "doc_id", "n")
+    """(region, doc_id, n) of the regions in which documents have to look for similar ones.
+
+    ``met`` has (region, doc_id, shared), ``sizes`` (doc_id, n). Similar documents meet at more than ``spare``
+    shingles (see _head; the smaller has at least percent / 100 of the other's). So a document that meets others at
+    fewer has no similar one, and each may leave out the regions that it shares least, up to half of ``spare``:
+    what two similar documents leave out is never all that they share.
+    """
+    regions_of = Window.partitionBy("doc_id")
+    least_first = regions_of.orderBy("shared", "region").rowsBetween(Window.unboundedPreceding, 0)
+    sums = met.join(sizes, "doc_id").select("*", F.sum("shared").over(regions_of).alias("all"), F.sum("shared").over(least_first).alias("so_far"))
+    kept = sums.withColumn("spare", F.expr(f"n * {percent} div 100 div 20")).where("all > spare AND 2 * so_far > spare")
+    # Sizes of similar documents lie in the same band or in neighbouring ones.
+    banded = kept.select("region", "doc_id", "n", F.floor(F.log("n") / (math.log(100 / percent) + 1e-6)).alias("band"))
+    held = banded.groupBy("region", "band").agg(F.count("*").alias("members"))
+    around = held.select("region", F.explode(F.expr("sequence(band - 1, band + 1)")).alias("band"), "members")
+    several = around.groupBy("region", "band").agg(F.sum("members").alias("members")).where("members > 1")
+    return banded.join(several, ["region", "band"]).select("region", "doc_id", "n")
 
 
 def _without_nested(regions: DataFrame) -> DataFrame:
