@@ -10,10 +10,11 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,15 +81,22 @@ def _codec(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> ByteLevelBpe:
     return ByteLevelBpe(dict(ranks), pattern)
 
 
+def _encoded(codec: ByteLevelBpe, texts: pa.Array) -> pa.Array:
+    """Lists of ids that share one buffer, so a batch holds neither copies of its texts nor an array for each."""
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += codec.ids(text.as_py()).tobytes()
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
+
+
 def encode_text(ranks: Ranks, text: Column, pattern: str = PATTERN) -> Column:
     """The ids of each whole text as array<int>; an empty array for NULL and empty texts."""
     vocabulary = tuple(ranks.items())
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(vocabulary, pattern)
-        for batch in batches:
-            yield pd.Series([codec.ids(t).astype(np.int32) for t in batch], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(partial(_encoded, _codec(vocabulary, pattern)), batches)
 
     return encode(text)
 

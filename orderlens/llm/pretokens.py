@@ -2,14 +2,14 @@
 
 A space before a word belongs to that word's pre-token, so a text also falls apart at its single spaces,
 and what stands between two of them is looked up whole. Encoders start anew when they hold ``KEPT`` of
-these stretches, so memory is bounded.
+these stretches, and very long texts are encoded in parts of about ``PART`` characters, so memory is bounded.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import regex
@@ -17,6 +17,7 @@ import regex
 #: The split pattern of public byte-level vocabularies of about 50,000 tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT = 150_000
+PART = 100_000
 
 #: Unicode's White_Space property. Python's own \s also takes U+001C to U+001F.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -46,6 +47,15 @@ def splitter(pattern: str = PATTERN) -> Callable[[str], list[str]]:
     return split
 
 
+def _parts(text: str) -> Iterator[str]:
+    """The text in parts that each begin before a word, where no pre-token is cut."""
+    start = 0
+    while len(text) - start > PART and (cut := BEFORE_WORD.search(text, start + PART)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 class PreTokenEncoder:
     """Encodes whole texts with ``encode_many``, which maps distinct pre-tokens to their lists of ids."""
 
@@ -63,8 +73,9 @@ class PreTokenEncoder:
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for NULL."""
-        if not text:
-            return np.zeros(0, "<u4")
+        return np.frombuffer(b"".join(map(self._coded, _parts(text or ""))), "<u4")
+
+    def _coded(self, text: str) -> bytes:
         if BESIDE_SPACE.search(text):
             first, *rest = BEFORE_WORD.split(text)
             rest = [w[1:] for w in rest]
@@ -76,4 +87,4 @@ class PreTokenEncoder:
         new = [w for w in dict.fromkeys(rest) if w not in self.words]
         head, *found = self._learn([first, *(" " + w for w in new)])
         self.words.update(zip(new, found, strict=True))
-        return np.frombuffer(head + b"".join(map(self.words.__getitem__, rest)), "<u4")
+        return head + b"".join(map(self.words.__getitem__, rest))

@@ -14,6 +14,7 @@ from orderlens.llm import bpe, pretokens, token_store
 TEXTS = [
     "", "plain words here", " lead  and   trail  ", "it's I'LL don't 's", "\n\n a\tb \r\n", "x\x1cy \x1d z\x85\xa0 w", "é中文字 😀 日本 ١٢٣",
     "<|endoftext|> 12345 !!! ...", "a" * 3000, " " * 500, "ab " * 4000, "\x00\x01\x7f",
+    "it's  two spaces, 中文 and\n more " * 9000,
 ]
 
 
