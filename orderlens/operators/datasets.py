@@ -118,7 +118,7 @@ def order_analysis(clean: DataFrame, items_rollup: DataFrame, payments_rollup: D
 def build_order_analysis(orders: DataFrame, reviews: DataFrame, lines: DataFrame, payments: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
     clean = build_clean_orders(orders, reviews)
     items = U.order_items_rollup(U.enrich_line_categories(U.distinct_lines(lines), products, category_names))
-    pays = U.order_payments_rollup(U.distinct_payments(payments))
+    pays = U.order_payments_rollup(U.distinct_payments(payments), with_gaps=False)
     return order_analysis(clean, items, pays)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,14 +127,20 @@ def column_ranges(df: DataFrame, label: str) -> DataFrame:
 
 def foreign_key_audit(child: DataFrame, column: str, parent: DataFrame, parent_column: str, label: str) -> tuple[DataFrame, DataFrame]:
     """Child rows, non-NULL keys, matched, unmatched and orphan rows for one reference, and the
-    orphan rows themselves. The parent side is reduced to its distinct keys before the join."""
+    orphan rows themselves. The parent side is reduced to its distinct keys and the child side to a count
+    per key before the join, so a key that many rows refer to costs one row."""
     keys = parent.select(F.col(parent_column).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    j = child.join(keys, child[column] == keys["_pk"], "left")
-    summary = j.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count(F.col(column)).alias("non_null_keys"),
-        count_where(F.col("_hit").isNotNull()).alias("matched_rows"),
-        count_where(F.col(column).isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
+    per_key = child.groupBy(F.col(column).alias("_pk")).agg(F.count(F.lit(1)).alias("_rows"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+    known, hit = F.col("_pk").isNotNull(), F.col("_hit").isNotNull()
+    summary = per_key.join(keys, "_pk", "left").agg(
+        rows_where(F.lit(True)).alias("child_rows"),
+        rows_where(known).alias("non_null_keys"),
+        rows_where(hit).alias("matched_rows"),
+        rows_where(known & ~hit).alias("orphan_rows"),
     ).select(
         F.lit(label).alias("relationship"),
         "child_rows",

@@ -107,13 +107,14 @@ def payment_type_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_payments_rollup(payments: DataFrame) -> DataFrame:
+def order_payments_rollup(payments: DataFrame, with_gaps: bool = True) -> DataFrame:
     """Per order with payments: records, total, types, instalments, flags and the primary type.
 
     The primary type is the one with the largest summed value, ties to the first in binary string
     order: ``min(struct(-value, type))`` picks it in the same aggregate, with no self-join. The
     sequence numbers of n records are exactly 1..n when they are n distinct values from 1 to n, so
-    the gap flag needs only counts and bounds, never the list of an order's records."""
+    the gap flag needs only counts and bounds, never the list of an order's records. It takes a second
+    pass over the payments, which ``with_gaps=False`` leaves out along with the flag."""
     by_type = payment_type_totals(payments)
     agg = by_type.groupBy("order_id").agg(
         F.sum("type_records").alias("payment_records"),
@@ -122,25 +123,27 @@ def order_payments_rollup(payments: DataFrame) -> DataFrame:
         F.max("type_max_installments").alias("max_installments"),
         F.min(F.struct((-F.col("type_value")).alias("neg"), F.col("payment_type").alias("t"), F.col("type_value").alias("v"))).alias("_primary"),
     )
-    seq = payments.groupBy("order_id").agg(
-        F.count_distinct("payment_sequential").alias("_seq_distinct"),
-        F.min("payment_sequential").alias("_seq_min"),
-        F.max("payment_sequential").alias("_seq_max"),
-    )
     n = F.col("payment_records")
-    exact = (F.col("_seq_distinct") == n) & (F.col("_seq_min") == 1) & (F.col("_seq_max") == n)
-    return agg.join(seq, "order_id", "inner").select(
+    rollup = [
         "order_id",
-        F.col("payment_records").cast("bigint").alias("payment_records"),
+        n.cast("bigint").alias("payment_records"),
         "payment_total",
         F.col("distinct_types").cast("bigint").alias("distinct_types"),
         F.col("max_installments").cast("bigint").alias("max_installments"),
-        flag(F.col("payment_records") > 1).alias("has_multiple_payments"),
+        flag(n > 1).alias("has_multiple_payments"),
         flag(F.col("distinct_types") > 1).alias("has_multiple_types"),
-        flag(~F.coalesce(exact, F.lit(False))).alias("has_sequence_gap"),
         F.col("_primary")["t"].alias("primary_payment_type"),
         F.col("_primary")["v"].alias("primary_type_value"),
+    ]
+    if not with_gaps:
+        return agg.filter(F.col("order_id").isNotNull()).select(*rollup)
+    seq = payments.groupBy("order_id").agg(
+        F.count_distinct("payment_sequential").alias("_seq_distinct"),
+        F.min("payment_sequential").alias("_seq_min"),
+        F.max("payment_sequential").alias("_seq_max"),
     )
+    exact = (F.col("_seq_distinct") == n) & (F.col("_seq_min") == 1) & (F.col("_seq_max") == n)
+    return agg.join(seq, "order_id", "inner").select(*rollup, flag(~F.coalesce(exact, F.lit(False))).alias("has_sequence_gap"))
 
 
 def gap_sequences(payments: DataFrame, rollup: DataFrame) -> DataFrame:

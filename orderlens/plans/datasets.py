@@ -94,7 +94,7 @@ def order_payments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = U.order_payments_rollup(U.distinct_payments(tables(spark, data_dir).order_payments))
+    r = U.order_payments_rollup(U.distinct_payments(tables(spark, data_dir).order_payments), with_gaps=False)
     return conform(
         r.withColumnRenamed("distinct_types", "payment_types"),
         "order_id string, primary_payment_type string, primary_type_value decimal(22,2), payment_types bigint",
