@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from orderlens.llm import html_text, vector_dedup, vector_search, warc
 
@@ -68,3 +69,24 @@ def test_page_text():
     )
     assert html_text.main_text(field, page) == "A & B\nFirst line goes on.\nSecond é."
     assert [html_text.main_text(field, p) for p in (None, "", "<", "<!-- open", "<script>x")].count("") >= 3
+
+
+@pytest.mark.parametrize(
+    "tag",
+    [
+        '<div class="a"">',
+        "<img alt=John's>",
+        '<img alt="John"s pic">',
+        "<img alt = 'a > b' title=\"it's > that\">",
+        "<svg/>",
+        '<svg class="a > b" />',
+        "<svg-icon>",
+        "<svg><text>no</text></svg>",
+        "<script src='a>b'/>no</script>",
+    ],
+)
+def test_text_after_odd_tags_stays(tag):
+    # Malformed markup, made up for the test.
+    rest = "<p>It's the first.</p><p>The second isn't.</p>"
+    last = """<p id="x" title='y'>Last.</p>"""
+    assert [b.text for b in html_text.page_blocks(tag + rest + last)] == ["It's the first.", "The second isn't.", "Last."]
