@@ -3,7 +3,8 @@
 Vectors lie in lists around centroids, and a query reads the lists nearest to it. Within a list, vectors
 and query are rotated at random, so that a distance over the first few dimensions foretells the whole
 one; after each block of dimensions a test abandons the candidates that are too far with near certainty.
-What remains is measured exactly on the original vectors.
+What remains is measured exactly on the original vectors. Queries that found too few vectors this way read
+all lists, without that test.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def build_index(vectors: DataFrame, rows: int, neighbours: int, seed: int = 3) -
     """Learn centroids from a sample chosen by a hash of vec_id, and how many lists a query must read."""
     some = hashed_share(vectors, "vec_id", SAMPLE).toPandas().sort_values("vec_id")
     x, rng = unit(np.stack(some["embedding"]).astype(np.float64)).astype(np.float32), np.random.default_rng(seed)
-    centroids = x[: max(1, min(1024, int(rows**0.5) // 2, len(x)))].copy()
+    # Equal vectors would start as equal centroids, and all but one of their lists could stay empty.
+    starts = x[np.sort(np.unique(x, axis=0, return_index=True)[1])]
+    centroids = starts[: max(1, min(1024, int(rows**0.5) // 2))].copy()
     for _ in range(10):
         home = (x @ centroids.T).argmax(1)
         total = np.zeros_like(centroids)
@@ -69,8 +72,11 @@ def build_index(vectors: DataFrame, rows: int, neighbours: int, seed: int = 3) -
     return ListIndex(x, some["vec_id"].to_numpy(), home, centroids, np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0].astype(np.float32), min(probes, len(centroids)))
 
 
-def scan_list(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, neighbours: int) -> pd.DataFrame:
-    """Each query's nearest vectors of one list: query_id, vec_id, score. ``bounds`` are squared distances within which its neighbours lie."""
+def scan_list(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, neighbours: int, certainty: float = CERTAINTY) -> pd.DataFrame:
+    """Each query's nearest vectors of one list: query_id, vec_id, score. ``bounds`` are squared distances within which its neighbours lie.
+
+    With an infinite ``certainty`` only candidates that are surely too far are abandoned.
+    """
     b, q = unit(vectors).astype(np.float32) @ index.rotation, unit(queries).astype(np.float32) @ index.rotation
     size, found = b.shape[1], []
     for i in range(0, len(q), 256):
@@ -78,7 +84,7 @@ def scan_list(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids:
         for d in range(0, size, DIMENSIONS):
             x, y = q[i : i + 256, d : d + DIMENSIONS], b[:, d : d + DIMENSIONS]
             seen = min(size, d + DIMENSIONS)
-            slack = (1 + CERTAINTY / seen**0.5) ** 2 * seen / size if seen < size else 1.0
+            slack = min(1.0, (1 + certainty / seen**0.5) ** 2 * seen / size)
             if d == 0:
                 so_far = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T
                 row, column = np.nonzero((so_far <= limit[:, None] * slack + 1e-5) & (query_ids[i : i + 256, None] != ids))
@@ -115,37 +121,47 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
                 near = unit(np.stack(batch["embedding"]).astype(np.float64)).astype(np.float32) @ index.centroids.T
                 yield batch.assign(list=near.argmax(1))
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), 512):
-                some = batch.iloc[i : i + 512]
-                q = unit(np.stack(some["embedding"]).astype(np.float64)).astype(np.float32)
-                lists = np.argsort(-(q @ index.centroids.T), 1)[:, : index.probes]
-                read = np.zeros((len(q), len(index.centroids)), bool)
-                np.put_along_axis(read, lists, True, 1)
-                # The lists read hold these vectors, so the query's neighbours lie within the distance of the last of a few.
-                near = np.where(read[:, index.sample_lists] & (some["vec_id"].to_numpy()[:, None] != index.sample_ids), q @ index.sample.T, -2)
-                few = neighbours + SPARE
-                worst = -np.partition(-near, few - 1, 1)[:, few - 1] if near.shape[1] > few else np.full(len(q), -2)
-                yield some.assign(bound=np.where(worst > -2, 2 - 2 * worst.astype(float), 5.0), lists=list(lists))
-
     dealt = settled(vectors.mapInPandas(assign, "vec_id long, embedding array<float>, list int"))
-    asked = queries.mapInPandas(probe, "vec_id long, embedding array<float>, bound double, lists array<int>").select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
-    asked = settled(asked)
-    # At most one row for each of the 1,024 lists.
-    parts = dealt.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("parts")).join(asked.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("shares")), "list")
-    parts = F.broadcast(parts)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    hosts = dealt.join(parts, "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).withColumn("share", every("shares"))
-    guests = asked.join(parts, "list").withColumn("share", F.expr("pmod(xxhash64(vec_id), shares)")).withColumn("part", every("parts"))
-
-    def scan(base: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
-        if not len(base) or not len(query):
-            return pd.DataFrame(columns=["query_id", "vec_id", "score"])
-        stack = lambda x: np.stack(x["embedding"]).astype(np.float64)
-        return scan_list(index, base["vec_id"].to_numpy(), stack(base), query["vec_id"].to_numpy(), stack(query), query["bound"].to_numpy(), neighbours)
-
-    keys = ["list", "part", "share"]
-    found = hosts.select(*keys, "vec_id", "embedding").groupBy(*keys).cogroup(guests.select(*keys, "vec_id", "embedding", "bound").groupBy(*keys)).applyInPandas(scan, result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    sizes = dealt.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("parts"))
+
+    def search(queries: DataFrame, probes: int, certainty: float) -> DataFrame:
+        def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in range(0, len(batch), 512):
+                    some = batch.iloc[i : i + 512]
+                    q = unit(np.stack(some["embedding"]).astype(np.float64)).astype(np.float32)
+                    lists = np.argsort(-(q @ index.centroids.T), 1)[:, :probes]
+                    read = np.zeros((len(q), len(index.centroids)), bool)
+                    np.put_along_axis(read, lists, True, 1)
+                    # The lists read hold these vectors, so the query's neighbours lie within the distance of the last of a few.
+                    near = np.where(read[:, index.sample_lists] & (some["vec_id"].to_numpy()[:, None] != index.sample_ids), q @ index.sample.T, -2)
+                    few = neighbours + SPARE
+                    worst = -np.partition(-near, few - 1, 1)[:, few - 1] if near.shape[1] > few else np.full(len(q), -2)
+                    yield some.assign(bound=np.where(worst > -2, 2 - 2 * worst.astype(float), 5.0), lists=list(lists))
+
+        asked = queries.mapInPandas(probe, "vec_id long, embedding array<float>, bound double, lists array<int>").select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
+        asked = settled(asked)
+        # At most one row for each of the 1,024 lists.
+        parts = F.broadcast(sizes.join(asked.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("shares")), "list"))
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        hosts = dealt.join(parts, "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).withColumn("share", every("shares"))
+        guests = asked.join(parts, "list").withColumn("share", F.expr("pmod(xxhash64(vec_id), shares)")).withColumn("part", every("parts"))
+
+        def scan(base: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
+            if not len(base) or not len(query):
+                return pd.DataFrame(columns=["query_id", "vec_id", "score"])
+            stack = lambda x: np.stack(x["embedding"]).astype(np.float64)
+            return scan_list(index, base["vec_id"].to_numpy(), stack(base), query["vec_id"].to_numpy(), stack(query), query["bound"].to_numpy(), neighbours, certainty)
+
+        keys = ["list", "part", "share"]
+        found = hosts.select(*keys, "vec_id", "embedding").groupBy(*keys).cogroup(guests.select(*keys, "vec_id", "embedding", "bound").groupBy(*keys)).applyInPandas(scan, result)
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+    found = settled(search(queries, index.probes, CERTAINTY))
+    served = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    short = settled(queries.join(served, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    again = search(short, len(index.centroids), float("inf"))
+    return found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(found.columns).union(again)

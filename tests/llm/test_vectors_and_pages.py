@@ -29,6 +29,20 @@ def test_nearest_vectors_recall(spark):
     assert np.mean([r["score"] >= fifth[r["query_id"] // 10] - 1e-12 for r in found]) >= 0.9
 
 
+def test_queries_of_a_small_group_of_equal_vectors_get_all_neighbours(spark):
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(11, 24))
+    x = np.array([centres[i % 11] + draw.normal(scale=0.05, size=24) for i in range(900)], np.float32)
+    x[:4] = draw.normal(size=24)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id < 6")).collect()
+    close = vector_search.unit(x.astype(float)) @ vector_search.unit(x.astype(float)).T
+    np.fill_diagonal(close, -2)
+    for i in range(6):
+        scores = [r["score"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == i]
+        assert np.allclose(scores, -np.sort(-close[i])[:5], atol=1e-12) and len(scores) == 5
+
+
 def test_vector_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "TILE", 200)
     rows, vectors = table(spark)
