@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, jaccard_join, language, mixing, toxicity
-from orderlens.llm.storage import free_name, read_table
+from orderlens.llm.storage import free_name, read_table, settled
 from orderlens.session import fresh_path
 
 #: A document goes if its score reaches TOXIC, or if the probability of its likeliest language is below SURE.
@@ -32,10 +32,20 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies (5-word shingles, similarity 0.8)."""
-    groups = jaccard_join.jaccard_components(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group of near copies (5-word shingles, similarity 0.8).
+
+    Each row is a document of its own, also if it shares its doc_id or has none; those without one come last.
+    """
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty():
+        groups = jaccard_join.jaccard_components(docs)
+        others = groups.where("doc_id <> component_id").select("doc_id")
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    row = free_name(docs, "row_id")
+    rows = settled(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = jaccard_join.jaccard_components(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
