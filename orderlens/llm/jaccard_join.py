@@ -202,7 +202,8 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _with_partners(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """(region, doc_id, n) of the regions in which documents have to look for similar ones.
 
-    ``met`` has (region, doc_id, shared), ``sizes`` (doc_id, n). Similar documents meet at more than ``spare``
+    ``met`` has (region, doc_id, shared), ``sizes`` (doc_id, least, n), the sizes of a document's smallest and
+    largest set, which differ if its doc_id stands on several texts. Similar documents meet at more than ``spare``
     shingles (see _head; the smaller has at least percent / 100 of the other's). So a document that meets others at
     fewer has no similar one, and each may leave out the regions that it shares least, up to half of ``spare``:
     what two similar documents leave out is never all that they share.
@@ -210,13 +211,14 @@ def _with_partners(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     regions_of = Window.partitionBy("doc_id")
     least_first = regions_of.orderBy("shared", "region").rowsBetween(Window.unboundedPreceding, 0)
     sums = met.join(sizes, "doc_id").select("*", F.sum("shared").over(regions_of).alias("all"), F.sum("shared").over(least_first).alias("so_far"))
-    kept = sums.withColumn("spare", F.expr(f"n * {percent} div 100 div 20")).where("all > spare AND 2 * so_far > spare")
+    kept = sums.withColumn("spare", F.expr(f"least * {percent} div 100 div 20")).where("all > spare AND 2 * so_far > spare")
     # Sizes of similar documents lie in the same band or in neighbouring ones.
-    banded = kept.select("region", "doc_id", "n", F.floor(F.log("n") / (math.log(100 / percent) + 1e-6)).alias("band"))
+    band = lambda n: F.floor(F.log(n) / (math.log(100 / percent) + 1e-6))
+    banded = kept.select("region", "doc_id", "n", F.explode(F.sequence(band("least"), band("n"))).alias("band"))
     held = banded.groupBy("region", "band").agg(F.count("*").alias("members"))
     around = held.select("region", F.explode(F.expr("sequence(band - 1, band + 1)")).alias("band"), "members")
     several = around.groupBy("region", "band").agg(F.sum("members").alias("members")).where("members > 1")
-    return banded.join(several, ["region", "band"]).select("region", "doc_id", "n")
+    return banded.join(several, ["region", "band"]).select("region", "doc_id", "n").distinct()
 
 
 def _without_nested(regions: DataFrame) -> DataFrame:
@@ -288,7 +290,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     heads = signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id").select("doc_id", F.explode("head").alias("shingle")).repartition("shingle")
     pivots = heads.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last")
     met = settled(heads.join(pivots, "shingle").groupBy("region", "doc_id").agg(F.count("*").alias("shared")))
-    sizes = signed.groupBy("doc_id").agg(F.max("n").alias("n"))
+    sizes = signed.where("n > 0").groupBy("doc_id").agg(F.min("n").alias("least"), F.max("n").alias("n"))
     regions = settled(_without_nested(settled(_with_partners(met, sizes, percent))))
     parts = regions.groupBy("region").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     members = regions.join(parts, "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))

@@ -66,3 +66,10 @@ def test_empty_table_and_null_id(spark):
     odd = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (9, "a b c")], "doc_id long, text string")
     found = sorted(jaccard_join.jaccard_components(odd).collect(), key=str)
     assert [(r["doc_id"], r["component_id"]) for r in found] == [(3, 3), (3, 3), (9, 3), (None, None)]
+
+
+def test_short_text_of_a_repeated_id_keeps_its_links(spark):
+    short, long = [f"s{i}" for i in range(40)], " ".join(f"l{i}" for i in range(4000))
+    rows = [(3, long), (3, " ".join(short)), (3, None), (8, " ".join([*short[:-1], "other"])), (9, long + " end")]
+    found = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(3, 3), (3, 3), (3, 3), (8, 3), (9, 3)]
