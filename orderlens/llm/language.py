@@ -21,8 +21,9 @@ from orderlens.llm.storage import hashed_share
 
 WINDOW, EMBED, FILTERS = 256, 8, 16
 WIDTHS = (2, 3, 4)
-#: Labelled texts of each language, and languages, that a model learns from at most.
-MAX_TEXTS, MAX_LANGUAGES = 600, 200
+#: Labelled texts of each language that a model learns from at most.
+MAX_TEXTS = 600
+#: Steps of training for each 200 languages begun, and windows of a step.
 STEPS, BATCH = 300, 128
 #: The language of a text without letters.
 UNDETERMINED = "und"
@@ -62,7 +63,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train_language(texts: Sequence[str | None], languages: Sequence[str], seed: int = 11) -> LanguageModel | None:
-    """Learn from texts and their languages; None without any text that has bytes. The work is the same for any number of windows."""
+    """Learn from texts and their languages; None without any text that has bytes. The work grows with the number of languages, not of windows."""
     names = sorted(set(languages))
     windows, text, _ = _windows(texts)
     if not len(windows):
@@ -73,7 +74,7 @@ def train_language(texts: Sequence[str | None], languages: Sequence[str], seed:
     net |= {f"filter{w}": rng.normal(0, 0.3, (w * EMBED, FILTERS)) for w in WIDTHS}
     net = {k: v.astype(np.float32) for k, v in net.items()}
     adam, by = Adam(net, 0.01), [s for s in (np.flatnonzero(y == k) for k in range(len(names))) if len(s)]
-    for _ in range(STEPS):
+    for _ in range(STEPS * -(-len(names) // 200)):
         pick = np.array([rng.choice(by[i]) for i in rng.integers(len(by), size=BATCH)])
         b = windows[pick]
         seen = net["bytes"][b]
@@ -127,11 +128,10 @@ def identify(model: LanguageModel | None, texts: Sequence[str | None]) -> tuple[
     return found, sure
 
 
-def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS, max_languages: int = MAX_LANGUAGES) -> LanguageModel | None:
-    """Fit to documents with a lang: about ``max_texts`` at most for each of the ``max_languages`` most frequent ones, chosen by a hash of doc_id."""
+def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel | None:
+    """Fit to documents with a lang: about ``max_texts`` at most for each language, chosen by a hash of doc_id."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    some = hashed_share(known.join(F.broadcast(frequent.select("lang")), "lang"), "doc_id", max_texts, by="lang")
+    some = hashed_share(known, "doc_id", max_texts, by="lang")
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(some.distinct()), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"]).toPandas()
     rows = rows.sort_values(["doc_id", "lang"])
     return train_language(rows["text"].tolist(), rows["lang"].tolist())

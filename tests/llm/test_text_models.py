@@ -50,6 +50,15 @@ def test_columns_over_a_table_with_other_columns(spark, texts):
     assert rows[700]["s"] == 0 and rows[700]["l"]["lang"] == "und"
 
 
+def test_rare_languages_are_learned_too(spark):
+    # Each invented language writes with one letter of its own.
+    rows = [(i, chr(0x4E00 + 67 * (i % 230)) * 40, f"l{i % 230:03}") for i in range(690)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == sorted({r[2] for r in rows})
+    found, _ = language.identify(model, [r[1] for r in rows[:230]])
+    assert sum(f == r[2] for f, r in zip(found, rows[:230], strict=True)) >= 207
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
