@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, html_text, jaccard_join, language, mixing, token_store, toxicity, vector_dedup, vector_search, warc
+from orderlens.llm import bpe, html_text, jaccard_join, language, mixing, sharding, token_store, toxicity, vector_dedup, vector_search, warc
 from orderlens.llm.storage import read_table
 from orderlens.session import fresh_path
 
@@ -82,3 +82,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, data_dir, "pages")
     return pages.select("page_id", "url", html_text.extracted_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document written to one of 16 shards of nearly equal size and read back: its size, checksum, shard and place there."""
+    stored = sharding.write_shards(read_table(spark, data_dir, "documents"), fresh_path(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return stored.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
