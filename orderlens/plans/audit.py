@@ -15,6 +15,8 @@ from orderlens.plans import delivery as PD
 from orderlens.plans import quality as PQ
 from orderlens.plans.common import analysis, clean, tables
 from orderlens.schemas import REFERENCES
+from orderlens.session import fresh_path, settled_copy
+from orderlens.sources.reports import write_check_report
 
 
 def money_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +100,10 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: The share of orders that may break each rule about the order of an order's dates.
+MOST_ANOMALIES = 0.05
+
+
 def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw-data audit as named pass/fail checks with a detail text each."""
     t = tables(spark, data_dir).as_dict()
@@ -105,7 +111,8 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = PQ.table_profile(spark, data_dir)
     checks.append(prof.select(
         F.concat(F.lit("profile:"), "table_name").alias("check_name"),
-        (F.col("key_null_rows") == 0).alias("passed"),
+        # Copies of whole rows are dropped by the builds; other rows that share a key are not.
+        ((F.col("key_null_rows") == 0) & (F.col("key_repeat_rows") <= F.col("duplicate_rows"))).alias("passed"),
         F.concat_ws(" ", F.concat(F.lit("rows="), F.col("row_count")), F.concat(F.lit("duplicate_rows="), F.col("duplicate_rows")),
                     F.concat(F.lit("key_repeat_rows="), F.col("key_repeat_rows"))).alias("detail"),
     ))
@@ -117,9 +124,10 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat(F.lit("orphan_rows="), F.col("orphan_rows")).alias("detail"),
         ))
     anomalies = PQ.date_anomaly_counts(spark, data_dir)
+    most = F.lit(MOST_ANOMALIES * t["purchase_orders"].count())
     checks.append(anomalies.select(
         F.concat(F.lit("date_rule:"), "rule").alias("check_name"),
-        F.lit(True).alias("passed"),
+        (F.col("orders") <= most).alias("passed"),
         F.concat(F.lit("orders="), F.col("orders")).alias("detail"),
     ))
     cov = PD.monthly_coverage(spark, data_dir)
@@ -137,10 +145,13 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.union_all(checks)
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_quality_report(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Every raw-data check with its verdict, plus an ``overall`` row that passes only when all do.
-    ``orderlens.sources.reports.write_check_report`` saves it for the next stage."""
-    checks = raw_quality_checks(spark, data_dir)
+
+    The checks are saved as one report at ``report``, by default a new file below the shared folder, which the
+    next stage can require to have passed."""
+    checks = settled_copy(raw_quality_checks(spark, data_dir))
+    write_check_report(checks, report or fresh_path(spark, "raw-quality") + ".json")
     # The overall row comes from the same pass over the checks: a window over all checks (a fixed
     # number of rows set by the code, not by the data) adds the verdict, and the first check also
     # emits the overall row. A union with a separate aggregate would run every audit twice.

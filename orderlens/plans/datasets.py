@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.functions.common import conform
 from orderlens.operators import datasets as D
+from orderlens.operators import reviews as R
 from orderlens.operators import rollups as U
-from orderlens.plans.common import analysis, clean, order_fact, tables
+from orderlens.plans.common import item_fact, order_fact, tables
+from orderlens.session import fresh_path
+from orderlens.sources.stages import Check, Stage, built, release, table_path, total_checks
+from orderlens.sources.tables import Tables
 
 CLEAN_ORDERS_SCHEMA = (
     "order_id string, order_status string, delay_days int, delay_hours_raw double, delay_category string, "
@@ -47,30 +52,86 @@ LEGACY_ITEM_FACT_SCHEMA = (
 )
 
 
+def dataset_stages(t: Tables, read: Callable[[str], DataFrame] | None = None) -> dict[str, Stage]:
+    """The stages of the analysis datasets in order. ``read`` gives the table of an earlier stage; without it,
+    each stage computes what it needs of the earlier ones itself."""
+    read = read or (lambda name: stages[name].build())
+    lines, payments = U.distinct_lines(t.order_lines), U.distinct_payments(t.order_payments)
+    orders = t.purchase_orders.select("order_id")
+
+    def known(children: DataFrame) -> DataFrame:
+        return children.join(orders, "order_id", "left_semi")
+
+    def selection_checks(written: DataFrame) -> list[Check]:
+        found, ties = R.selection_integrity(written, t.order_reviews).first(), R.unresolved_ties(t.order_reviews).count()
+        return [
+            ("selected_in_source", found["selections_missing_from_raw"] == 0, f"missing: {found['selections_missing_from_raw']}"),
+            ("valid_scores", found["invalid_selected_scores"] == 0, f"invalid: {found['invalid_selected_scores']}"),
+            ("unresolved_ties", True, f"reviews that only their row id tells apart: {ties} groups"),
+        ]
+
+    def order_totals(written: DataFrame) -> list[Check]:
+        of_lines = total_checks(written, known(lines), {"items_price_total": "price", "items_freight_total": "freight_value"})
+        return of_lines + total_checks(written, known(payments), {"payment_total": "payment_value"})
+
+    def order_analysis() -> DataFrame:
+        items = U.order_items_rollup(U.enrich_line_categories(lines, t.products, t.category_names))
+        return D.order_analysis(read("clean_orders"), items, U.order_payments_rollup(payments, with_gaps=False))
+
+    stages = {
+        s.name: s
+        for s in (
+            Stage("selected_reviews", ("order_id",), lambda: R.select_order_reviews(t.order_reviews), R.valid_review_orders(t.order_reviews).count, selection_checks),
+            Stage("clean_orders", ("order_id",), lambda: D.clean_orders(t.purchase_orders, read("selected_reviews")), orders.count, export=CLEAN_ORDERS_SCHEMA),
+            Stage("order_analysis", ("order_id",), order_analysis, orders.count, order_totals, ORDER_ANALYSIS_SCHEMA),
+            Stage(
+                "order_item_analysis",
+                ("order_id", "order_item_id"),
+                lambda: D.order_item_analysis(t.order_lines, t.purchase_orders, t.products, t.category_names, t.shoppers),
+                known(lines).count,
+                lambda written: total_checks(written, known(lines), {"price": "price", "freight_value": "freight_value"}),
+                ORDER_ITEM_ANALYSIS_SCHEMA,
+            ),
+        )
+    }
+    return stages
+
+
+def release_datasets(spark: SparkSession, t: Tables, store: str) -> DataFrame:
+    """Build the analysis datasets below ``store``, each from the written table of the stage before."""
+    return release(spark, list(dataset_stages(t, lambda name: spark.read.parquet(table_path(store, name))).values()), store)
+
+
+def staged_dataset_release(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Selected reviews, clean orders, order analysis and line analysis, each started only after the report of the one before has passed."""
+    return release_datasets(spark, tables(spark, data_dir), store or fresh_path(spark, "release"))
+
+
 def build_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with delay measures, bands, anomalies, eligibility, purchase month and review."""
-    return conform(clean(spark, data_dir), CLEAN_ORDERS_SCHEMA)
+    """Every order with delay measures, bands, anomalies, eligibility, purchase month and review, as written, checked and exported."""
+    return conform(built(spark, dataset_stages(tables(spark, data_dir))["clean_orders"]), CLEAN_ORDERS_SCHEMA)
 
 
 def build_order_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order table at one row per order: clean fields plus line, payment and transit roll-ups."""
-    return conform(analysis(spark, data_dir), ORDER_ANALYSIS_SCHEMA)
+    return conform(built(spark, dataset_stages(tables(spark, data_dir))["order_analysis"]), ORDER_ANALYSIS_SCHEMA)
 
 
 def build_order_item_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    ia = D.order_item_analysis(t.order_lines, t.purchase_orders, t.products, t.category_names, t.shoppers)
-    return conform(ia, ORDER_ITEM_ANALYSIS_SCHEMA)
+    """Each line of an existing order with its category, customer and delivery fields."""
+    return conform(built(spark, dataset_stages(tables(spark, data_dir))["order_item_analysis"]), ORDER_ITEM_ANALYSIS_SCHEMA)
 
 
 def build_legacy_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(order_fact(spark, data_dir), LEGACY_ORDER_FACT_SCHEMA)
+    orders = tables(spark, data_dir).purchase_orders
+    stage = Stage("legacy_order_fact", ("order_id",), lambda: order_fact(spark, data_dir), orders.count)
+    return conform(built(spark, stage), LEGACY_ORDER_FACT_SCHEMA)
 
 
 def build_legacy_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    fact = D.legacy_order_fact(t.purchase_orders, t.shoppers, t.order_lines, t.order_payments, t.order_reviews)
-    return conform(D.legacy_item_fact(t.order_lines, t.products, t.category_names, fact), LEGACY_ITEM_FACT_SCHEMA)
+    lines = U.distinct_lines(tables(spark, data_dir).order_lines)
+    stage = Stage("legacy_item_fact", ("order_id", "order_item_id"), lambda: item_fact(spark, data_dir), lines.count)
+    return conform(built(spark, stage), LEGACY_ITEM_FACT_SCHEMA)
 
 
 def order_items_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

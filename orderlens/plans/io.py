@@ -9,7 +9,7 @@ from orderlens.operators import datasets as D
 from orderlens.plans.common import tables
 from orderlens.plans.datasets import CLEAN_ORDERS_SCHEMA
 from orderlens.schemas import TABLE_NAMES
-from orderlens.session import fresh_path
+from orderlens.session import fresh_path, settled_copy
 from orderlens.sources import csv_io, manifest, publish
 from orderlens.sources.tables import Tables
 
@@ -20,9 +20,7 @@ def export_clean_orders_csv(spark: SparkSession, data_dir: str, target: str | No
     target = target or fresh_path(spark, "clean_orders_csv")
     t = tables(spark, data_dir)
     clean = conform(D.build_clean_orders(t.purchase_orders, t.order_reviews), CLEAN_ORDERS_SCHEMA)
-    columns = clean.columns
-    csv_io.export_csv(clean, target, columns, ["order_id"])
-    return csv_io.read_back_summary(spark, target, "order_id", columns)
+    return csv_io.export_verified_csv(settled_copy(clean), target, ["order_id"])
 
 
 def file_manifest(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:

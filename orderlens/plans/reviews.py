@@ -10,12 +10,14 @@ from orderlens.functions.reviews import is_valid_score
 from orderlens.operators import reviews as R
 from orderlens.operators.relational import merge_single_rows
 from orderlens.plans.common import tables
+from orderlens.plans.datasets import dataset_stages
+from orderlens.sources.stages import built
 
 
 def select_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid review per order, with the basis of the choice and audit counts."""
+    """The latest valid review per order, with the basis of the choice and audit counts, as written and checked against the source."""
     return conform(
-        R.select_order_reviews(tables(spark, data_dir).order_reviews),
+        built(spark, dataset_stages(tables(spark, data_dir))["selected_reviews"]),
         "order_id string, review_row_id bigint, review_id string, review_score int, selection_basis string, "
         "review_record_count bigint, valid_review_count bigint, min_valid_score int, has_conflicting_scores int",
     )

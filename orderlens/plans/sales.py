@@ -12,6 +12,7 @@ from orderlens.operators import metrics as M
 from orderlens.operators import rollups as U
 from orderlens.operators.relational import top_k
 from orderlens.plans.common import item_fact, order_fact, tables
+from orderlens.sources.stages import Stage, built
 
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +93,9 @@ def state_late_rate(spark: SparkSession, data_dir: str, min_orders: int = 30) ->
 
 def rfm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
+    stage = Stage("rfm_customers", ("customer_unique_id",), lambda: C.rfm_customers(t.purchase_orders, t.shoppers, U.distinct_lines(t.order_lines)))
     return conform(
-        C.rfm_customers(t.purchase_orders, t.shoppers, U.distinct_lines(t.order_lines)),
+        built(spark, stage),
         "customer_unique_id string, recency_days int, frequency bigint, monetary decimal(22,2)",
     )
 

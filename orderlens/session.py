@@ -76,6 +76,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled_copy(df):
+    """``df`` computed once and kept in the shared folder, for jobs that read it several times."""
+    path = fresh_path(df.sparkSession, "copy")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
@@ -146,5 +153,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.rename(s, d))
-
-

@@ -201,6 +201,18 @@ def read_back_summary(spark: SparkSession, path: str, key: str, columns: list[st
     return summary.select("data_rows", "distinct_keys", "first_key", "last_key", F.lit(header).alias("header"))
 
 
+def export_verified_csv(df: DataFrame, path: str, order_by: list[str]) -> DataFrame:
+    """Export ``df`` and read it back: its summary, or an error unless rows, keys and header are those that were to be written."""
+    spark, columns, key = df.sparkSession, df.columns, order_by[0]
+    export_csv(df, path, columns, order_by)
+    found = read_back_summary(spark, path, key, columns)
+    wanted = df.agg(F.count(F.lit(1)).alias("data_rows"), F.count_distinct(key).alias("distinct_keys"), F.min(key).alias("first_key"), F.max(key).alias("last_key")).first()
+    differs = {k: (v, wanted[k]) for k, v in found.first().asDict().items() if k in wanted and v != wanted[k]}
+    if differs or found.first()["header"] != ",".join(columns):
+        raise SourceError(f"{path} doesn't hold what was exported (read, written): {differs}")
+    return found
+
+
 def read_csv_inferred(
     spark: SparkSession, path: str, date_cols: list[str] | tuple[str, ...] = (), sampling_ratio: float = 1.0
 ) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from orderlens.session import exists, read_text, write_text
 
 
+class StageFailedError(RuntimeError):
+    """A report says that a stage didn't pass its checks."""
+
+
 def write_check_report(checks: DataFrame, path: str) -> dict:
     """Save checks (check_name, passed, detail) with the overall verdict as one JSON document.
 
@@ -31,5 +35,5 @@ def require_passed(spark: SparkSession, path: str) -> dict:
     report = json.loads(read_text(spark, path))
     if not report.get("passed"):
         failed = [c["check_name"] for c in report.get("checks", []) if not c.get("passed")]
-        raise RuntimeError(f"previous stage failed its checks: {failed}")
+        raise StageFailedError(f"previous stage failed its checks: {failed}")
     return report
