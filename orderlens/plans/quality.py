@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions import orders as O
 from orderlens.functions.common import conform, count_where, ratio
@@ -13,9 +12,11 @@ from orderlens.functions.reviews import is_valid_score
 from orderlens.operators import metrics as M
 from orderlens.operators import quality as Q
 from orderlens.operators import reviews as R
+from orderlens.operators.quarantine import part_rows, rejections, value_rules
 from orderlens.operators.relational import merge_single_rows, unpivot_row
 from orderlens.plans.common import tables
 from orderlens.schemas import REFERENCES, SPECS, TABLE_NAMES
+from orderlens.session import fresh_path
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +74,16 @@ def _ref_label(child: str, column: str) -> str:
     return f"{child}.{column}"
 
 
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The orphan rows of each reference, as a side output of the audit."""
-    t = tables(spark, data_dir).as_dict()
-    return {_ref_label(c, col): Q.foreign_key_audit(t[c], col, t[p], pc, _ref_label(c, col))[1] for c, col, p, pc in REFERENCES}
-
-
-def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir).as_dict()
-    frames = [Q.foreign_key_audit(t[c], col, t[p], pc, _ref_label(c, col))[0] for c, col, p, pc in REFERENCES]
+def foreign_key_audit(spark: SparkSession, data_dir: str, orphans: str | None = None) -> DataFrame:
+    """How each reference between the tables holds. The rows that refer to nothing are written to a folder for each
+    reference below ``orphans``, by default a new one in the shared folder."""
+    t, store = tables(spark, data_dir).as_dict(), orphans or fresh_path(spark, "orphans")
+    frames = []
+    for c, col, p, pc in REFERENCES:
+        label = _ref_label(c, col)
+        summary, rows = Q.foreign_key_audit(t[c], col, t[p], pc, label)
+        rows.write.parquet(f"{store}/{label}")
+        frames.append(summary)
     return conform(
         Q.union_all(frames),
         "relationship string, child_rows bigint, non_null_keys bigint, matched_rows bigint, unmatched_rows bigint, "
@@ -89,6 +91,12 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_source_rows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every key whose rows break a rule of the schema, after writing accepted and rejected rows apart."""
+    parted = part_rows(tables(spark, data_dir).as_dict(), store or fresh_path(spark, "quarantine"))
+    return conform(rejections(parted), "table_name string, row_key string, rule string, source_rows bigint")
+
+
 def distinct_key_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir).as_dict()
     frames = [Q.distinct_key_match(t[c], col, t[p], pc, _ref_label(c, col)) for c, col, p, pc in REFERENCES]
@@ -261,14 +269,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     for n in TABLE_NAMES:
         spec = SPECS[n]
         df = t[n]
-        items = [(f"notnull:{n}.{c}", F.count_if(F.col(c).isNull())) for c in spec.not_null]
-        items += [
-            (f"nonneg:{n}.{f.name}", F.count_if(F.col(f.name) < 0))
-            for f in df.schema.fields
-            if isinstance(f.dataType, (T.LongType, T.DecimalType))
-        ]
-        if n == "order_reviews":
-            items.append(("range:order_reviews.review_score", F.count_if(F.col("review_score").isNotNull() & ~F.col("review_score").between(1, 5))))
+        items = [(rule, count_where(broken)) for rule, broken in value_rules(df, spec).items()]
         if items:
             wide = df.agg(*[e.alias(f"v{i}") for i, (_, e) in enumerate(items)])
             frames.append(unpivot_row(wide, "rule", "violations", [(name, F.col(f"v{i}")) for i, (name, _) in enumerate(items)]))
