@@ -110,6 +110,14 @@ def nonempty(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(hpath)) > 0
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or report file through Hadoop's file system (overwrites)."""
     jvm = spark.sparkContext._jvm

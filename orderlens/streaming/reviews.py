@@ -1,55 +1,32 @@
 """Keep each order's selected review current while review rows arrive as a stream.
 
-Each micro-batch is reduced to per-order review summaries (``review_state``), merged exactly with
-the stored summaries (``merge_review_states``) and written as a new version of the keyed state
-table; a small pointer file naming the committed version is written last. The summaries are
-mergeable, so a review answered months after the others of its order still replaces the selection
-when it ranks first, without rereading earlier batches.
-
-Restart safety: Structured Streaming's checkpoint replays an uncommitted batch with the same id and
-the same files. A batch writes only to the folder named after its id (overwritten on replay) and
-reads the version the pointer recorded before it, so a replay neither loses nor double-counts rows.
+Each micro-batch is reduced to per-order review summaries (``review_state``) and merged exactly with the
+stored ones (``merge_review_states``), of which only the buckets that hold its orders are rewritten. The
+summaries are mergeable, so a review answered months after the others of its order still replaces the
+selection when it ranks first, without rereading earlier batches.
+
+Restart safety: Structured Streaming's checkpoint replays an uncommitted batch with the same id and the same
+files. A batch takes effect in one step and batches that have done so are left out, so a replay neither loses
+nor double-counts rows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators import reviews as R
 from orderlens.schemas import ORDER_REVIEWS
-from orderlens.session import exists, read_text, write_text
-
-POINTER = "_CURRENT"
-
-
-def _pointer(spark: SparkSession, out: str) -> dict | None:
-    p = f"{out}/{POINTER}"
-    return json.loads(read_text(spark, p)) if exists(spark, p) else None
-
-
-def _previous_version(spark: SparkSession, out: str, batch_id: int) -> int | None:
-    ptr = _pointer(spark, out)
-    if ptr is None:
-        return None
-    if ptr["batch_id"] >= batch_id:
-        # Replay of a batch that had already been published before the stop.
-        return ptr["previous"]
-    return ptr["batch_id"]
+from orderlens.sources.buckets import read_buckets, update_buckets
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     """Merge one micro-batch of review rows into the keyed state table under ``out``."""
-    prev = _previous_version(spark, out, batch_id)
-    part = R.review_state(batch)
-    if prev is None:
-        merged = part
-    else:
-        merged = R.merge_review_states(spark.read.parquet(f"{out}/state/v={prev}"), part)
-    merged.write.mode("overwrite").parquet(f"{out}/state/v={batch_id}")
-    write_text(spark, f"{out}/{POINTER}", json.dumps({"batch_id": batch_id, "previous": prev}))
+
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else R.merge_review_states(old, new)
+
+    update_buckets(R.review_state(batch), out, "order_id", merge, batch=batch_id)
 
 
 def start(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
@@ -66,8 +43,7 @@ def start(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_f
 
 def current_selection(spark: SparkSession, out: str) -> DataFrame:
     """The selected review per order as of the last committed batch."""
-    ptr = _pointer(spark, out)
-    if ptr is None:
+    state = read_buckets(spark, out)
+    if state is None:
         raise FileNotFoundError(f"no committed batch under {out}")
-    state = spark.read.parquet(f"{out}/state/v={ptr['batch_id']}")
     return R.selection_from_stats(R.finalize_review_state(state))

@@ -16,12 +16,12 @@ def reference_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def run_reference(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+def run_reference(data_dir: str, name: str, sql: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(sql or reference_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]
 
