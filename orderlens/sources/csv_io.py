@@ -1,19 +1,22 @@
 """Typed CSV reading with header checks and reject reporting, and key-sorted CSV export.
 
 Files are read as strings with ``multiLine`` so that quoted line breaks stay inside one record;
-such a file is not splittable, so parallelism comes from reading many files at once. Each typed
+such a file is not splittable, so parallelism comes from reading many files at once: a source can be one
+file or a folder of files, which give the same rows and record numbers. Each typed
 column is then converted with a pattern guard plus ``try_cast``, which lets one pass list every
 unconvertible cell instead of stopping at the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schemas import TableSpec
-from orderlens.session import exists, nonempty
+from orderlens.session import exists, file_names, nonempty
 
 BOM = "﻿"
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -68,26 +71,32 @@ def parse_header(line: str) -> list[str]:
 BAD_RECORD = "_record"
 
 
+def source_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a source: the path itself, or what a folder holds, in the order of their names."""
+    names = [n for n in file_names(spark, path) if not n.startswith(("_", "."))]
+    return [path] if names == [path.rstrip("/").rsplit("/", 1)[-1]] else [f"{path.rstrip('/')}/{n}" for n in sorted(names)]
+
+
 def check_header(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
-    """Fail unless the file exists and its header equals the declared columns in names, case and
-    order."""
-    if not exists(spark, path):
+    """Fail unless the source exists and the header of each of its files equals the declared columns in names, case
+    and order. The surrogate column may be missing from all files."""
+    files = source_files(spark, path) if exists(spark, path) else []
+    if not files:
         raise SourceError(f"{spec.name}: source file {path} does not exist")
-    header = parse_header(first_line(spark, path))
-    if header != spec.columns:
-        raise SourceError(f"{spec.name}: header {header} differs from declared columns {spec.columns}")
-    return header
+    with ThreadPoolExecutor(16) as readers:
+        headers = list(readers.map(lambda f: parse_header(first_line(spark, f)), files))
+    for file, header in zip(files, headers, strict=True):
+        if header not in (spec.columns, [c for c in spec.columns if c != spec.surrogate]) or header != headers[0]:
+            raise SourceError(f"{spec.name}: header {header} of {file} differs from declared columns {spec.columns}")
+    return headers[0]
 
 
-def read_strings(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """All columns as strings plus ``_file`` (base name) and ``_line`` (1-based logical record).
-
-    The record number comes from ``monotonically_increasing_id``: a multiLine file is read whole by
-    one task in file order, so ids within one file are consecutive; subtracting the file's first id
-    (a per-file minimum, one row per file) gives the record number even when several small files
-    share a task."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*spec.columns, BAD_RECORD]])
-    raw = (
+def read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All columns of a source as strings, plus ``_file`` (base name) and ``_mid``, which rises within each file.
+
+    Each file is read by one task, since quoted line breaks keep it from being split; many files are read in parallel."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*columns, BAD_RECORD]])
+    return (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -103,8 +112,21 @@ def read_strings(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         .withColumn("_file", F.col("_metadata.file_name"))
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    first = raw.groupBy("_file").agg(F.min("_mid").alias("_first"))
-    return raw.join(F.broadcast(first), "_file").withColumn("_line", F.col("_mid") - F.col("_first") + 1).drop("_mid", "_first")
+
+
+def numbered(records: DataFrame, path: str) -> DataFrame:
+    """``records`` with ``_line``, a record's number from 1 as if the source's files were one, and its name in ``_file``."""
+    files = records.groupBy("_file").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file.
+    offsets = files.select("_file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    found = records.join(F.broadcast(offsets), "_file").withColumn("_line", F.col("_mid") + F.col("_offset"))
+    return found.withColumn("_file", F.lit(path.rstrip("/").rsplit("/", 1)[-1])).drop("_mid", "_offset")
+
+
+def read_strings(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """All declared columns of a source as strings plus its name in ``_file`` and the record's number in ``_line``."""
+    return numbered(read_records(spark, path, spec.columns), path)
 
 
 def _converted(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -126,28 +148,36 @@ def _converted(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return c, F.lit(False)
 
 
-def cast_with_rejects(strings: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and every rejected cell (file_name, line_number, column_name, value).
+def cast_cells(strings: DataFrame, spec: TableSpec) -> DataFrame:
+    """``strings`` with the declared types and ``_rejects``: the column_name and value of each cell that doesn't convert.
 
-    Empty cells are NULL and never rejects; string columns never reject. A record with too many or too few
-    fields is a reject of its own, listed whole under the column name ``_record``."""
+    Empty cells are NULL and never rejected; string columns never reject. A record with too many or too few fields is
+    a reject of its own, listed whole under the column name ``_record``."""
     typed_cols, reject_items = [], []
     for f in spec.schema.fields:
+        if f.name not in strings.columns:
+            continue
         c = F.col(f.name)
         value, bad = _converted(c, f.dataType)
         typed_cols.append(value.cast(f.dataType).alias(f.name))
         reject_items.append(F.when(c.isNotNull() & bad, F.struct(F.lit(f.name).alias("column_name"), c.alias("value"))))
     if BAD_RECORD in strings.columns:
         # Spark gives a bad record's text only along with another column.
-        bad = F.col(BAD_RECORD).isNotNull() & F.coalesce(F.length(spec.columns[0]) >= 0, F.lit(True))
+        bad = F.col(BAD_RECORD).isNotNull() & F.coalesce(F.length(spec.columns[-1]) >= 0, F.lit(True))
         reject_items.append(F.when(bad, F.struct(F.lit(BAD_RECORD).alias("column_name"), F.col(BAD_RECORD).alias("value"))))
-    typed = strings.select(*typed_cols)
-    rejects = strings.select(
-        F.col("_file").alias("file_name"),
-        F.col("_line").alias("line_number"),
-        F.explode(F.array_compact(F.array(*reject_items))).alias("r"),
-    ).select("file_name", "line_number", "r.column_name", "r.value")
-    return typed, rejects
+    place = [c for c in ("_file", "_line", "_mid") if c in strings.columns]
+    return strings.select(*typed_cols, *place, F.array_compact(F.array(*reject_items)).alias("_rejects"))
+
+
+def listed_rejects(cells: DataFrame) -> DataFrame:
+    """file_name, line_number, column_name and value of every rejected cell."""
+    return cells.select(F.col("_file").alias("file_name"), F.col("_line").alias("line_number"), F.explode("_rejects").alias("r")).select("file_name", "line_number", "r.*")
+
+
+def cast_with_rejects(strings: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of a source and its rejected cells."""
+    cells = cast_cells(strings, spec)
+    return cells.drop("_file", "_line", "_rejects"), listed_rejects(cells)
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str], order_by: list[str], overwrite: bool = False) -> None:

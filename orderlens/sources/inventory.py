@@ -1,4 +1,4 @@
-"""Source-to-target inventory: each CSV file against its loaded table."""
+"""Source-to-target inventory: each CSV source against its loaded table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.quality import duplicate_groups
 from orderlens.operators.relational import merge_single_rows
 from orderlens.schemas import SPECS, TABLE_NAMES
-from orderlens.sources.csv_io import BAD_RECORD, first_line, parse_header, read_strings
+from orderlens.sources.csv_io import BAD_RECORD, first_line, parse_header, read_strings, source_files
 from orderlens.sources.loader import read_published
 
 
@@ -18,7 +18,7 @@ def source_target_inventory(spark: SparkSession, sources: dict[str, str], target
     frames = []
     for n in TABLE_NAMES:
         spec = SPECS[n]
-        header = parse_header(first_line(spark, sources[n]))
+        header = parse_header(first_line(spark, source_files(spark, sources[n])[0]))
         src = read_strings(spark, sources[n], spec).drop("_file", "_line", BAD_RECORD)
         tgt = read_published(spark, target, n)
         content_src = [c for c in src.columns if c != spec.surrogate]

@@ -152,3 +152,42 @@ def test_decimal_difference_of_exactly_the_tolerance_is_no_mismatch(spark):
     left = spark.sql("SELECT 1 k, 100000.02BD v UNION ALL SELECT 2, 5.00BD UNION ALL SELECT 3, 1.00BD")
     right = spark.sql("SELECT 1 k, 100000.01BD v UNION ALL SELECT 2, 5.02BD UNION ALL SELECT 4, 1.00BD")
     assert tuple(diff_tables(left, right, ["k"]).first()) == ("v", 1, 1, 1)
+
+
+def test_many_files_load_like_one_and_reviews_get_ids(spark, tmp_path):
+    header, *_ = REVIEWS_CSV.lstrip("\ufeff").splitlines()
+    rows = [f'r{i},o{i % 4},{i % 5 + 1},,"two\nlines {i}",2018-01-01 00:00:00,' for i in range(30)]
+    bare = header.removeprefix("review_row_id,") + "\n"
+    one, many = minimal_sources(tmp_path, ""), minimal_sources(tmp_path, "")
+    one["order_reviews"] = write(tmp_path / "one.csv", bare + "\n".join(rows) + "\n")
+    (tmp_path / "parts").mkdir()
+    for k in range(3):
+        write(tmp_path / "parts" / f"part-{k}.csv", bare + "\n".join(rows[10 * k : 10 * k + 10]) + "\n")
+    many["order_reviews"] = str(tmp_path / "parts")
+    for sources, target in ((one, "a"), (many, "b")):
+        report = {r["table_name"]: tuple(r)[1:] for r in loader.load_source_tables(spark, sources, str(tmp_path / target)).collect()}
+        assert report["order_reviews"] == (30, 30)
+        loaded = loader.read_published(spark, str(tmp_path / target), "order_reviews").orderBy("review_row_id").collect()
+        assert [(r["review_row_id"], r["review_id"], r["review_comment_message"]) for r in loaded] == [(i + 1, f"r{i}", f"two\nlines {i}") for i in range(30)]
+
+    write(tmp_path / "parts" / "part-1.csv", bare + "r,o,five,,,2018-01-01 00:00:00,\n")
+    with pytest.raises(SourceError, match=r"'parts', 11, 'review_score', 'five'"):
+        loader.load_source_tables(spark, many, str(tmp_path / "c"))
+    write(tmp_path / "parts" / "part-1.csv", header + "\n")
+    with pytest.raises(SourceError, match="part-1.csv"):
+        loader.load_source_tables(spark, many, str(tmp_path / "c"))
+
+
+def test_load_runs_again_after_a_hard_stop(spark, tmp_path, monkeypatch):
+    sources, target = minimal_sources(tmp_path, REVIEWS_CSV.rsplit("3,r3", 1)[0]), str(tmp_path / "tables")
+    with monkeypatch.context() as stopped:
+        # As if the process ended before the new version took effect: nothing is cleaned up.
+        stopped.setattr(loader, "delete_own", lambda *_: None)
+        stopped.setattr(loader.pointer, "switch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            loader.load_source_tables(spark, sources, target)
+    assert os.listdir(target)
+    with pytest.raises(FileNotFoundError):
+        loader.read_published(spark, target, "order_reviews")
+    loader.load_source_tables(spark, sources, target)
+    assert loader.read_published(spark, target, "order_reviews").count() == 2
