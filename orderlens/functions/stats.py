@@ -73,8 +73,10 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    if df > 1e6:  # the normal tail agrees to more digits than the fraction keeps
-        return normal_two_sided(t)
+    if df > 1e6:
+        # The fraction needs ever more terms. Here t turns into a normal value by Wallace's formula, which is the closer
+        # the more degrees of freedom there are.
+        return normal_two_sided((8 * df + 1) / (8 * df + 3) * math.sqrt(df * math.log1p(t * t / df)))
     x = df / (df + t * t)
     return betainc_regularized(df / 2.0, 0.5, x)
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.functions import orders as O
 from orderlens.functions.common import count_where, ratio, round2, round4
 from orderlens.functions.reviews import SCORES, is_high, is_low, is_valid_score
-from orderlens.operators.relational import exact_median, unpivot_row
+from orderlens.operators.relational import exact_median, median_row, merge_single_rows, unpivot_row
+from orderlens.session import settled_copy
 
 
 
@@ -68,12 +69,10 @@ def delay_distribution(clean: DataFrame) -> DataFrame:
 
 
 def transit_summary(analysis: DataFrame) -> DataFrame:
-    t = analysis.filter(F.col("is_transit_eligible") == 1)
-    return t.agg(
-        F.count(F.lit(1)).alias("transit_orders"),
-        round4(F.avg("transit_days")).alias("mean_transit_days"),
-        F.round(exact_median("transit_days"), 4).alias("median_transit_days"),
-    )
+    t = settled_copy(analysis.filter(F.col("is_transit_eligible") == 1).select("transit_days"))
+    means = t.agg(F.count(F.lit(1)).alias("transit_orders"), round4(F.avg("transit_days")).alias("mean_transit_days"))
+    middle = median_row(t, F.col("transit_days"), "median").select(F.round("median", 4).alias("median_transit_days"))
+    return merge_single_rows(means, middle)
 
 
 def _scope_delay(clean: DataFrame, scopes: list[tuple[str, object]]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import shared_dir
+from orderlens.session import settled_copy, shared_dir
 
 
 def unpivot_row(df: DataFrame, label: str, value: str, items: list[tuple[str, Column]], keep: list[str] | None = None) -> DataFrame:
@@ -79,6 +79,39 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_mid", "_part", "_local", "_offset")
 
 
+def running_counts(groups: DataFrame, order: list[Column], name: str = "before") -> DataFrame:
+    """``groups`` with the sum of ``n`` over all rows that come earlier in ``order``.
+
+    Rows are dealt out by ranges of the order; each task adds up one range, and the totals of the ranges, a row for
+    each, shift its sums. So no task holds all groups, however many there are."""
+    ranged = settled_copy(groups.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("_range").agg(F.sum("n").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_shift") + F.coalesce(F.sum("n").over(within), F.lit(0))).drop("_range", "_shift")
+
+
+def median_row(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """One row with the exact median of ``value`` (mean of the two middle values, NULL without any) for any number of
+    distinct values: the middle ones are picked out by running counts."""
+    counts = running_counts(df.select(value.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n")), [F.col("value").asc()])
+    n = counts.agg(F.sum("n")).first()[0] or 0
+
+    def at(place: int) -> Column:
+        return F.max(F.when((F.col("before") <= place) & (F.lit(place) < F.col("before") + F.col("n")), F.col("value"))).cast("double")
+
+    return counts.agg(((at((n - 1) // 2) + at(n // 2)) / 2).alias(name))
+
+
+def rank_desc(df: DataFrame, within: str, value: str, name: str) -> DataFrame:
+    """``df`` with SQL's ``rank()`` by ``value``, highest first, in each group ``within`` (not NULL); NULL values have none."""
+    groups = df.where(F.col(value).isNotNull()).groupBy(within, value).agg(F.count(F.lit(1)).alias("n"))
+    places = running_counts(groups, [F.col(within).asc(), F.col(value).desc()])
+    starts = places.groupBy(within).agg(F.min("before").alias("_start"))
+    ranks = places.join(starts, within).select(within, value, (F.col("before") - F.col("_start") + 1).cast("int").alias(name))
+    return df.join(ranks, [within, value], "left")
+
+
 def ntile_from_index(index: Column, n: Column, tiles: int = 5) -> Column:
     """``ntile(tiles)`` from a 0-based position among n rows: the first n mod tiles tiles hold one
     extra row."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.common import count_where, ratio, round4
 from orderlens.functions.reviews import is_high, is_low
-from orderlens.operators.relational import bounded_rank_desc, interpolated_quantiles
+from orderlens.operators.relational import bounded_rank_desc, interpolated_quantiles, rank_desc
+from orderlens.session import settled_copy
 
 
 def scorecard(member_orders: DataFrame, dim: str, overall_mean: float | None, min_orders: int = 30) -> DataFrame:
@@ -110,3 +111,14 @@ def score_rule_sensitivity(clean_with_min: DataFrame) -> DataFrame:
         round4(ratio(count_where(is_high(s)), F.count(F.lit(1)))).alias("high_rate"),
     )
     return g
+
+
+def rank_sensitivity(members: DataFrame, min_orders: int = 30) -> DataFrame:
+    """Per (dimension, segment) of ``members`` (those, latest, minimum: one row per order): its mean under both scores, and
+    its rank among the dimension's segments of ``min_orders`` or more. Means aren't rounded, and equal ones share a place."""
+    found = members.groupBy("dimension", "segment").agg(F.count(F.lit(1)).alias("review_orders"), *[F.avg(c).alias(f"{c}_mean") for c in ("latest", "minimum")])
+    found = settled_copy(found)
+    for rule in ("latest", "minimum"):
+        ranked = F.when(F.col("review_orders") >= min_orders, F.col(f"{rule}_mean"))
+        found = rank_desc(found.withColumn("_ranked", ranked), "dimension", "_ranked", f"{rule}_rank").drop("_ranked")
+    return found.withColumn("rank_change", F.col("minimum_rank") - F.col("latest_rank"))

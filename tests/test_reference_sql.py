@@ -3,9 +3,9 @@
 import pytest
 from oracle import SQL_DIR, compare, run_reference
 
-from orderlens.plans import audit, datasets, delivery, followup, quality, reviews, sales, segments
+from orderlens.plans import audit, datasets, delivery, experience, followup, quality, reviews, sales, segments
 
-MODULES = [delivery, reviews, datasets, sales, quality, segments, audit, followup]
+MODULES = [delivery, reviews, datasets, sales, quality, segments, audit, followup, experience]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 

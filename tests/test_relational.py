@@ -43,3 +43,16 @@ def test_merge_single_rows(spark):
     a = spark.createDataFrame([(1, "x")], "a int, b string")
     b = spark.createDataFrame([(True,)], "c boolean")
     assert merge_single_rows(a, b).collect()[0].asDict() == {"a": 1, "b": "x", "c": True}
+
+
+def test_medians_and_ranks_by_running_counts(spark):
+    from orderlens.operators.relational import median_row, rank_desc
+
+    values = [(i * 37 % 101) / 4 for i in range(400)] + [None] * 5
+    df = spark.createDataFrame([("ab"[i % 2], v) for i, v in enumerate(values)], "g string, v double").repartition(7)
+    known = sorted(v for v in values if v is not None)
+    assert median_row(df, F.col("v"), "m").first()["m"] == (known[199] + known[200]) / 2
+    assert median_row(df.limit(0), F.col("v"), "m").first()["m"] is None
+    for r in rank_desc(df, "g", "v", "place").collect():
+        own = [v for i, v in enumerate(values) if "ab"[i % 2] == r["g"] and v is not None]
+        assert r["place"] == (None if r["v"] is None else 1 + sum(v > r["v"] for v in own))
