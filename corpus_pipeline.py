@@ -18,8 +18,14 @@ from orderlens.session import fresh_path
 TOXIC, SURE = 0.5, 0.3
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Texts can be long, so what a Python worker gets at once is bounded by bytes, not only by rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't score as toxic. Documents without text stay."""
+    _small_batches(spark)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC)
 
@@ -55,6 +61,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, lang and the ids of the text."""
+    _small_batches(spark)
     return docs.select("doc_id", "source", "lang", bpe.encode_text(bpe.read_ranks(bpe.vocabulary_path()), F.col("text")).alias("ids"))
 
 
