@@ -98,6 +98,8 @@ def page_blocks(page: str | None) -> list[Block]:
 
 #: Names of main text, and of what surrounds it, in the pages that the field learns from.
 MAIN = "content main article post entry story body text page blog news single prose".split()
+#: Names that only say how a page is laid out, on main text and its surroundings alike.
+LAYOUT = "container wrapper row col column grid inner outer box block section left right center wrap md lg".split()
 AROUND = {
     "nav": "nav menu navigation breadcrumb navbar topnav links toc pagination pager",
     "header": "header masthead banner top branding logo",
@@ -126,7 +128,14 @@ def labelled_pages(n: int, seed: int = 1) -> list[list[tuple[Block, int]]]:
             "form": lambda: f"<label>{text(1, 4)}</label><input><button>{text(1, 2)}</button>",
             "section": lambda: "".join(f"<{t}>{text(2, 60)}</{t}>" for t in draw.choices(["p", "li", "div", "h3"], k=draw.randint(1, 5))),
         }.get(kind, lambda: draw.choice([text(1, 30), f"<p>{text(1, 40)}</p>", f"<h3>{text(1, 4)}</h3><ul><li>{link()}</li><li>{link()}</li></ul>"]))
-        return f"<{tag}{name}>{rows()}</{tag}>"
+        return laid_out(f"<{tag}{name}>{rows()}</{tag}>", 0.2)
+
+    def laid_out(part: str, share: float) -> str:
+        """The part within elements that have no name or one of the layout, in about ``share`` of all cases."""
+        while draw.random() < share:
+            name = draw.choice(["", f' class="{draw.choice(LAYOUT)}-{draw.randint(1, 12)}"', f' class="{draw.choice(LAYOUT)} {draw.choice(LAYOUT)}"'])
+            part = f"<div{name}>{part}</div>"
+        return part
 
     def main() -> str:
         parts = [f"<h1>{mark}{text(2, 12)}</h1>"] if draw.random() < 0.8 else []
@@ -136,9 +145,10 @@ def labelled_pages(n: int, seed: int = 1) -> list[list[tuple[Block, int]]]:
             parts.append({"li": f"<ul><li>{inner}</li></ul>", "td": f"<table><tr><td>{inner}</td></tr></table>"}.get(tag, f"<{tag}>{inner}</{tag}>"))
             if draw.random() < 0.12:
                 parts.append(around(["aside", "div", "form", "nav", "section"]))
-        tag = draw.choice(["article", "article", "main", "div", "section"])
-        name = f' class="{draw.choice(MAIN)}"' if tag in ("div", "section") or draw.random() < 0.3 else ""
-        whole = f"<{tag}{name}>{''.join(parts)}</{tag}>"
+        # Many sites give their articles no telling name, so often only the text itself can tell.
+        tag = draw.choice(["article", "main", "div", "div", "section"])
+        name = f' class="{draw.choice(MAIN)}"' if draw.random() < 0.4 else ""
+        whole = laid_out(f"<{tag}{name}>{''.join(parts)}</{tag}>", 0.4)
         return f"<main>{whole}</main>" if draw.random() < 0.2 else whole
 
     pages = []
@@ -187,11 +197,10 @@ def train_field(pages: list[list[tuple[Block, int]]], steps: int = 150) -> Block
     return BlockField({f: net["weights"][i] for f, i in names.items()}, net["follow"])
 
 
-def main_text(field: BlockField, page: str | None) -> str:
-    """The blocks that Viterbi's path labels as main text, joined by line breaks."""
-    blocks = page_blocks(page)
+def best_labels(field: BlockField, blocks: list[Block]) -> list[int]:
+    """The likeliest labels of a page's blocks as a whole (Viterbi's path)."""
     if not blocks:
-        return ""
+        return []
     follow, none = field.follow.tolist(), (0.0, 0.0)
     best, came = (0.0, 0.0), []
     for t, block in enumerate(blocks):
@@ -202,12 +211,16 @@ def main_text(field: BlockField, page: str | None) -> str:
             came.append(step)
             score = [score[k] + best[step[k]] + follow[step[k]][k] for k in (0, 1)]
         best = score
-    label = int(best[1] > best[0])
-    labels = [label]
+    labels = [int(best[1] > best[0])]
     for step in reversed(came):
-        label = step[label]
-        labels.append(label)
-    return "\n".join(b.text for b, keep in zip(blocks, reversed(labels), strict=True) if keep)
+        labels.append(step[labels[-1]])
+    return labels[::-1]
+
+
+def main_text(field: BlockField, page: str | None) -> str:
+    """The blocks that are labelled as main text, joined by line breaks."""
+    blocks = page_blocks(page)
+    return "\n".join(b.text for b, keep in zip(blocks, best_labels(field, blocks), strict=True) if keep)
 
 
 def extracted_text(page: Column, pages: int = 400) -> Column:
