@@ -8,7 +8,6 @@ from orderlens.functions.common import conform
 from orderlens.operators import datasets as D
 from orderlens.plans.common import tables
 from orderlens.plans.datasets import CLEAN_ORDERS_SCHEMA
-from orderlens.schemas import TABLE_NAMES
 from orderlens.session import fresh_path, settled_copy
 from orderlens.sources import csv_io, manifest, publish
 from orderlens.sources.tables import Tables
@@ -23,11 +22,9 @@ def export_clean_orders_csv(spark: SparkSession, data_dir: str, target: str | No
     return csv_io.export_verified_csv(settled_copy(clean), target, ["order_id"])
 
 
-def file_manifest(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
-    """Size and SHA-256 of the data set's files; by default the seven source tables' files,
-    part files included."""
-    places = data_dir if pattern else [f"{data_dir.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
-    return conform(manifest.file_manifest(spark, places, pattern or "*.parquet"), "file_name string, size_bytes bigint, sha256 string")
+def file_manifest(spark: SparkSession, data_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """Size and SHA-256 of the files below a data directory whose names match ``pattern``, by default all Parquet files."""
+    return conform(manifest.file_manifest(spark, data_dir, pattern), "file_name string, size_bytes bigint, sha256 string")
 
 
 def dataset_builders(t: Tables) -> dict:

@@ -129,7 +129,9 @@ def test_manifest_lists_part_files(spark, tmp_path):
         write(tmp_path / f"{n}.parquet" / "part-0.parquet", n)
         write(tmp_path / f"{n}.parquet" / "part-1.parquet", n)
     write(tmp_path / "other.parquet", "of no source table")
-    assert file_manifest(spark, str(tmp_path)).count() == 2 * len(TABLE_NAMES)
+    write(tmp_path / "notes.txt", "no Parquet file")
+    assert file_manifest(spark, str(tmp_path)).count() == 2 * len(TABLE_NAMES) + 1
+    assert file_manifest(spark, str(tmp_path), "*.txt").count() == 1
 
 
 def test_records_with_a_wrong_number_of_fields_are_rejected(spark, tmp_path):
