@@ -1,10 +1,11 @@
 """Shards against a plain search for the smallest capacity, on made-up sizes and texts."""
 
 import random
+import zlib
 
 import pytest
 
-from orderlens.llm import sharding
+from orderlens.llm import jobs, sharding
 
 
 def plain_capacity(sizes, shards):
@@ -59,3 +60,10 @@ def test_few_texts_and_none(spark, tmp_path):
     rows = sharding.write_shards(few, str(tmp_path / "few")).collect()
     assert len(rows) == 4 and len({r["shard"] for r in rows if r["text"]}) == 2
     assert sharding.write_shards(few.limit(0), str(tmp_path / "none")).collect() == []
+
+
+def test_job_describes_every_document(spark, data_root):
+    docs = {r["doc_id"]: (r["text"] or "").encode() for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    rows = jobs.sharded_documents(spark, f"{data_root}/sf0.001").collect()
+    assert {r["doc_id"]: (r["size"], r["text_crc32"], r["law"], r["grown_shard"]) for r in rows} == {i: (len(t) + 1, zlib.crc32(t), "bytes", None) for i, t in docs.items()}
+    assert len(rows) == len(docs) and {r["shard"] for r in rows} == set(range(16))
