@@ -15,13 +15,6 @@ def unpivot_row(df: DataFrame, label: str, value: str, items: list[tuple[str, Co
     return df.select(*keep, F.explode(arr).alias("_r")).select(*keep, f"_r.{label}", f"_r.{value}")
 
 
-def stack_scopes(df: DataFrame, scopes: list[tuple[str, Column]], name: str = "sample_scope") -> DataFrame:
-    """Emit each row once per named, possibly overlapping sample it belongs to (UNION ALL of
-    filters, in one scan)."""
-    labels = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for label, cond in scopes]))
-    return df.withColumn(name, F.explode(labels))
-
-
 def exact_median(col: str | Column) -> Column:
     """Exact median (middle value or mean of the two middle values) as an aggregate.
 
