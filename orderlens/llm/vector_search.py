@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.storage import hashed_share, settled
 
-#: Vectors that centroids, the number of lists to read and first bounds are learned from, about.
-SAMPLE = 16_384
+#: Vectors that the number of lists to read and first bounds are learned from, about. Centroids are learned from
+#: as many, or from FOR_EACH_LIST for each list if that is more. Lists grow with the square root of the table.
+SAMPLE, FOR_EACH_LIST = 16_384, 16
 DIMENSIONS, CERTAINTY = 16, 2.1
 #: Share of the sample's true neighbours that the lists read must hold.
 COVERED = 0.98
@@ -50,26 +51,34 @@ def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     return vectors.where(F.coalesce(finite & F.exists(column, lambda x: x != 0), F.lit(False)))
 
 
+def nearest_list(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The list of each vector, found for a few thousand at a time."""
+    return np.concatenate([(x[i : i + 4096] @ centroids.T).argmax(1) for i in range(0, len(x), 4096)])
+
+
 def build_index(vectors: DataFrame, rows: int, neighbours: int, seed: int = 3) -> ListIndex:
     """Learn centroids from a sample chosen by a hash of vec_id, and how many lists a query must read."""
-    some = hashed_share(vectors, "vec_id", SAMPLE).toPandas().sort_values("vec_id")
+    lists = max(1, int(rows**0.5) // 2)
+    some = hashed_share(vectors, "vec_id", max(SAMPLE, FOR_EACH_LIST * lists)).toPandas().sort_values("vec_id")
     x, rng = unit(np.stack(some["embedding"]).astype(np.float64)).astype(np.float32), np.random.default_rng(seed)
     # Equal vectors would start as equal centroids, and all but one of their lists could stay empty.
     starts = x[np.sort(np.unique(x, axis=0, return_index=True)[1])]
-    centroids = starts[: max(1, min(1024, int(rows**0.5) // 2))].copy()
+    centroids = starts[:lists].copy()
     for _ in range(10):
-        home = (x @ centroids.T).argmax(1)
+        home = nearest_list(x, centroids)
         total = np.zeros_like(centroids)
         np.add.at(total, home, x)
         size = np.linalg.norm(total, axis=1, keepdims=True)
         centroids = np.where(size > 0, total / np.maximum(size, 1e-9), centroids)
-    home, tried = (x @ centroids.T).argmax(1), min(len(x), 512)
+    kept = slice(None, None, -(-len(x) // (2 * SAMPLE)))
+    x, ids = x[kept], some["vec_id"].to_numpy()[kept]
+    home, tried = nearest_list(x, centroids), min(len(x), 512)
     near = x[:tried] @ x.T
     near[np.arange(tried), np.arange(tried)] = -2
     best = np.argsort(-near, 1)[:, :neighbours]
     place = np.argsort(np.argsort(-(x[:tried] @ centroids.T), 1), 1)
     probes = int(np.quantile(np.take_along_axis(place, home[best], 1), COVERED, method="higher")) + 1
-    return ListIndex(x, some["vec_id"].to_numpy(), home, centroids, np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0].astype(np.float32), min(probes, len(centroids)))
+    return ListIndex(x, ids, home, centroids, np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0].astype(np.float32), min(probes, len(centroids)))
 
 
 def scan_list(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, neighbours: int, certainty: float = CERTAINTY) -> pd.DataFrame:
@@ -105,14 +114,20 @@ def scan_list(index: ListIndex, ids: np.ndarray, vectors: np.ndarray, query_ids:
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of each query's nearest vectors, itself left out.
 
-    Both tables have vec_id (long) and embedding (array of float), all of one length. Vectors without a
-    direction take no part. Equal scores go to the smaller vec_id; a query with fewer candidates gets them all.
+    Both tables have vec_id (long) and embedding (array of float). Vectors without a direction take no part, and
+    those of different lengths aren't compared. Equal scores go to the smaller vec_id; a query with fewer candidates
+    gets them all.
     """
     vectors, queries = usable(vectors).select("vec_id", "embedding"), usable(queries).select("vec_id", "embedding")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = F.size("embedding")
+    for size, rows in vectors.groupBy(length).count().collect():
+        found = found.union(_nearest_of_one_length(vectors.where(length == size), queries.where(length == size), rows, neighbours))
+    return found
+
+
+def _nearest_of_one_length(vectors: DataFrame, queries: DataFrame, rows: int, neighbours: int) -> DataFrame:
     result = "query_id long, vec_id long, score double"
-    rows = vectors.count()
-    if not rows:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = build_index(vectors, rows, neighbours)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +156,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5)
 
         asked = queries.mapInPandas(probe, "vec_id long, embedding array<float>, bound double, lists array<int>").select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
         asked = settled(asked)
-        # At most one row for each of the 1,024 lists.
+        # One row for each list, so about half the square root of the table's rows.
         parts = F.broadcast(sizes.join(asked.groupBy("list").agg(F.ceil(F.count("*") / PART).alias("shares")), "list"))
         every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
         hosts = dealt.join(parts, "list").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).withColumn("share", every("shares"))

@@ -43,6 +43,16 @@ def test_queries_of_a_small_group_of_equal_vectors_get_all_neighbours(spark):
         assert np.allclose(scores, -np.sort(-close[i])[:5], atol=1e-12) and len(scores) == 5
 
 
+def test_vectors_of_each_length_are_searched_apart(spark):
+    rows = [(i, [float(i + 1), 1.0] if i % 3 else [1.0, float(i), 2.0]) for i in range(12)]
+    vectors = spark.createDataFrame([*rows, (20, [0.0, 0.0]), (21, None), (22, [])], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id in (0, 1, 20, 21, 22)"), 5).collect()
+    assert {r["vec_id"] for r in found if r["query_id"] == 0} == {3, 6, 9}
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 1] == [2, 4, 5, 7, 8]
+    assert {r["query_id"] for r in found} == {0, 1}
+    assert vector_search.nearest_vectors(vectors.limit(0), vectors).count() == 0
+
+
 def test_vector_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "TILE", 200)
     rows, vectors = table(spark)
