@@ -92,7 +92,9 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("digest"))
     shared = keyed.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    rows = keyed.join(shared.where("n > 1").select("digest", "first"), "digest", "left").withColumn("first", F.expr("nullif(first, page_id)"))
+    # Computed beforehand, so that the join isn't tied to the aggregate's partitions and Spark can split a payload with very many copies.
+    shared = settled(shared.where("n > 1").select("digest", "first"))
+    rows = keyed.join(shared, "digest", "left").withColumn("first", F.expr("nullif(first, page_id)"))
     date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
     some = hashed_share(pages, "page_id", SAMPLE_PAGES).select("page_id", "url", F.substring(body, 1, SAMPLE_BYTES).alias("payload")).toPandas()
     dictionary = build_dictionary([record(None if pd.isna(i) else int(i), u, bytes(p), "0" * 64, None, date) for i, u, p in some.itertuples(index=False)])
