@@ -1,14 +1,14 @@
 """Byte-level BPE by pre-token: merges never cross pre-tokens, so each distinct one is encoded once.
 
-A space before a word belongs to that word's pre-token, so a text also falls apart at its single spaces,
-and what stands between two of them is looked up whole. Encoders start anew when they hold ``KEPT`` of
-these stretches, and very long texts are encoded in parts of about ``PART`` characters, so memory is bounded.
+Encoders keep the ids of up to twice ``KEPT`` pre-tokens: when those seen lately fill their half, the other half goes,
+so frequent ones stay. Very long texts are encoded in parts of about ``PART`` characters, so memory is bounded.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +21,6 @@ PART = 100_000
 
 #: Unicode's White_Space property. Python's own \s also takes U+001C to U+001F.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-BESIDE_SPACE = re.compile(rf"\A | \Z| [{SPACES}]|[{SPACES}] ")
 BEFORE_WORD = re.compile(rf"(?<=[^{SPACES}])(?= [^{SPACES}])")
 
 
@@ -62,29 +61,19 @@ class PreTokenEncoder:
     def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], pattern: str = PATTERN):
         self.encode_many, self.split = encode_many, splitter(pattern)
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """The ids of stretches of text, each as it stands."""
-        parts = [self.split(w) for w in words]
-        new = [p for p in dict.fromkeys(p for x in parts for p in x) if p not in self.pieces]
-        self.pieces.update(zip(new, (np.array(x, "<u4").tobytes() for x in self.encode_many(new)), strict=True))
-        return [b"".join(map(self.pieces.__getitem__, x)) for x in parts]
+        self.older: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for NULL."""
-        return np.frombuffer(b"".join(map(self._coded, _parts(text or ""))), "<u4")
+        return np.frombuffer(b"".join(map(self._coded, _parts(text or ""))), np.uint32)
 
     def _coded(self, text: str) -> bytes:
-        if BESIDE_SPACE.search(text):
-            first, *rest = BEFORE_WORD.split(text)
-            rest = [w[1:] for w in rest]
-        else:
-            first, *rest = text.split(" ")
-        if len(self.words) > KEPT or len(self.pieces) > KEPT:
-            self.words.clear()
-            self.pieces.clear()
-        new = [w for w in dict.fromkeys(rest) if w not in self.words]
-        head, *found = self._learn([first, *(" " + w for w in new)])
-        self.words.update(zip(new, found, strict=True))
-        return head + b"".join(map(self.words.__getitem__, rest))
+        if len(self.pieces) > KEPT:
+            self.older, self.pieces = self.pieces, {}
+        parts = self.split(text)
+        unseen = set(parts).difference(self.pieces)
+        again = {p: self.older[p] for p in unseen if p in self.older}
+        self.pieces.update(again)
+        new = list(unseen.difference(again))
+        self.pieces.update(zip(new, (array("I", x).tobytes() for x in self.encode_many(new)), strict=True))
+        return b"".join(map(self.pieces.__getitem__, parts))

@@ -4,14 +4,15 @@ Ids get canonical Huffman codes of limited length from their counts over the who
 ids are coded in blocks of ``BLOCK``; the bit at which each block starts is kept beside them, so blocks
 decode independently, thousands at a time, with one table look-up for each id.
 
-A stored row has doc_id, start (ids of all documents before it), n_tokens, bits, and offsets (a bit for
-each block). Rows lie in folders ``part=0``, ``part=1`` ... that follow each other in doc_id order, sorted within.
+A stored row has part, doc_id, start (ids of the part's documents before it), n_tokens, bits, and offsets (a bit
+for each block). Each part is a file; parts follow each other in doc_id order, by number and name, and are sorted within.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -103,8 +104,9 @@ class HuffmanCode:
         return [flat[e - n * BLOCK : e - n * BLOCK + s] for e, n, s in zip(ends.tolist(), blocks.tolist(), sizes, strict=True)]
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(path: str) -> Callable[[str | None], np.ndarray]:
-    """Encodes texts with a byte-level BPE tokenizer file, without special tokens."""
+    """Encodes texts with a byte-level BPE tokenizer file, without special tokens. A worker's tasks share one encoder."""
     model, shown = Tokenizer.from_file(path).model, dict(enumerate(byte_characters()))
     return PreTokenEncoder(lambda parts: [[t.id for t in model.tokenize(p.encode("utf-8", "replace").decode("latin-1").translate(shown))] for p in parts]).ids
 
@@ -139,22 +141,18 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str) -> np.nda
     lengths = code_lengths(counts)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code = HuffmanCode(lengths)
+        code, before = HuffmanCode(lengths), 0
         for batch in batches:
             coded = [code.encode(np.frombuffer(x, kind)) for x in batch["ids"]]
-            sizes = batch["ids"].str.len() // np.dtype(kind).itemsize
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": sizes.astype("int64"), "bits": [c[0] for c in coded], "offsets": [c[1] for c in coded]})
+            sizes = (batch["ids"].str.len() // np.dtype(kind).itemsize).astype("int64")
+            start = before + sizes.cumsum() - sizes
+            before += int(sizes.sum())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": start, "n_tokens": sizes, "bits": [c[0] for c in coded], "offsets": [c[1] for c in coded]})
 
-    width = np.dtype(kind).itemsize
     parts = max(1, -(-int(counts.sum()) * 3 // PART))
-    cuts = tokens.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else []
-    part = F.coalesce(F.size(F.filter(F.array(*[F.lit(c) for c in cuts or []]).cast("array<long>"), lambda c: c < F.col("doc_id"))), F.lit(0))
-    sizes = tokens.groupBy(part.alias("part")).agg(F.sum(F.octet_length("ids") / width).cast("long").alias("n")).toPandas().set_index("part")["n"]
-    before = np.cumsum([0, *[int(sizes.get(k, 0)) for k in range(parts)]])
-    earlier = Window.partitionBy("part").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.get(F.array(*[F.lit(int(b)) for b in before]), F.col("part")) + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    packed = tokens.mapInPandas(pack, "doc_id long, n_tokens long, bits binary, offsets array<long>").withColumn("part", part)
-    packed.select("part", "doc_id", start.cast("long").alias("start"), "n_tokens", "bits", "offsets").write.option("compression", "none").partitionBy("part").parquet(path)
+    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    packed = ordered.mapInPandas(pack, "doc_id long, start long, n_tokens long, bits binary, offsets array<long>")
+    packed.select(F.spark_partition_id().alias("part"), "*").write.option("compression", "none").parquet(path)
     return lengths
 
 
@@ -169,5 +167,10 @@ def read_token_store(spark: SparkSession, path: str, lengths: np.ndarray) -> Dat
                 ids = [x.astype("<u4").tobytes() for x in code.decode(rows["bits"].tolist(), rows["offsets"].tolist(), rows["n_tokens"].tolist())]
                 yield rows[["doc_id", "start", "n_tokens"]].assign(ids=ids, ids_crc32=[zlib.crc32(x) for x in ids])
 
-    stored = spark.read.schema("doc_id long, start long, n_tokens long, bits binary, offsets array<long>, part int").parquet(path)
-    return stored.drop("part").mapInPandas(unpack, "doc_id long, start long, n_tokens long, ids binary, ids_crc32 long")
+    stored = spark.read.schema("part int, doc_id long, start long, n_tokens long, bits binary, offsets array<long>").parquet(path)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    # One row for each file.
+    before = F.broadcast(sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    placed = stored.join(before, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "bits", "offsets")
+    return placed.mapInPandas(unpack, "doc_id long, start long, n_tokens long, ids binary, ids_crc32 long")

@@ -53,3 +53,30 @@ def test_code_lengths_are_limited_and_complete(counts):
     code, ids = token_store.HuffmanCode(lengths), np.random.default_rng(0).choice(np.flatnonzero(counts), 1000)
     bits, offsets = code.encode(ids)
     assert code.decode([bits], [offsets], [1000])[0].tolist() == ids.tolist()
+
+
+def test_store_of_several_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "PART", 300)
+    path = bpe.vocabulary_path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(200).selectExpr("(id * 77) % 200 - 1 AS doc_id", "repeat('word ', cast(id % 9 AS int)) AS text").selectExpr("nullif(doc_id, -1) AS doc_id", "text")
+    lengths = token_store.write_token_store(docs.repartition(5), path, str(tmp_path / "store"))
+    assert spark.read.parquet(str(tmp_path / "store")).select("part").distinct().count() > 5
+    before = 0
+    for r in token_store.read_token_store(spark, str(tmp_path / "store"), lengths).orderBy("doc_id").collect():
+        assert r["start"] == before
+        before += r["n_tokens"]
+
+
+def test_store_of_an_empty_table(spark, tmp_path):
+    path = bpe.vocabulary_path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    lengths = token_store.write_token_store(spark.createDataFrame([], "doc_id long, text string"), path, str(tmp_path / "store"))
+    assert token_store.read_token_store(spark, str(tmp_path / "store"), lengths).count() == 0
+
+
+def test_frequent_pieces_stay_when_the_encoder_is_full(monkeypatch):
+    monkeypatch.setattr(pretokens, "KEPT", 10)
+    asked = []
+    encoder = pretokens.PreTokenEncoder(lambda parts: [asked.append(p) or [len(p)] for p in parts])
+    for i in range(100):
+        assert encoder.ids(f"often word{i * 'x'} often").tolist() == [5, 5 + i, 6]
+    assert asked.count("often") == 1 and len(encoder.pieces) + len(encoder.older) < 40
