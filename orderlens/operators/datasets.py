@@ -143,6 +143,17 @@ def order_item_analysis(lines: DataFrame, orders: DataFrame, products: DataFrame
     return enriched.join(o, "order_id", "inner").join(cust, "customer_id", "left")
 
 
+def with_order_measures(orders: DataFrame) -> DataFrame:
+    """Orders with their purchase month and year, delivery time and timestamp lateness."""
+    return (
+        orders.withColumn("purchase_month", O.purchase_month())
+        .withColumn("purchase_year", F.year(F.col(O.PURCHASE)))
+        .withColumn("is_delivered", F.col("order_status") == F.lit(O.DELIVERED))
+        .withColumn("delivery_days", O.delivery_days_since_purchase())
+        .withColumn("is_late", O.is_late_timestamp())
+    )
+
+
 def legacy_order_fact(orders: DataFrame, shoppers: DataFrame, lines: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The older order table: line money, payment sums, mean review score and timestamp lateness.
 
@@ -164,13 +175,7 @@ def legacy_order_fact(orders: DataFrame, shoppers: DataFrame, lines: DataFrame,
     fact = checked_join(fact, items, "order_id", "left")
     fact = checked_join(fact, pays, "order_id", "left")
     fact = checked_join(fact, revs, "order_id", "left")
-    return (
-        fact.withColumn("purchase_month", O.purchase_month())
-        .withColumn("purchase_year", F.year(F.col(O.PURCHASE)))
-        .withColumn("is_delivered", F.col("order_status") == F.lit(O.DELIVERED))
-        .withColumn("delivery_days", O.delivery_days_since_purchase())
-        .withColumn("is_late", O.is_late_timestamp())
-    )
+    return with_order_measures(fact)
 
 
 def legacy_item_fact(lines: DataFrame, products: DataFrame, category_names: DataFrame, order_fact: DataFrame) -> DataFrame:

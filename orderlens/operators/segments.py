@@ -64,7 +64,8 @@ def factor_screen(member_orders: DataFrame, overall_low_rate: float | None) -> D
     dims = cells.groupBy("dimension").agg(
         F.sum("orders").alias("_n"), F.sum("low_orders").alias("_low"), F.count(F.lit(1)).alias("_k")
     )
-    j = cells.join(dims, "dimension")
+    # One row for each dimension. Sellers alone hold most cells, which a shuffle would put into one task.
+    j = cells.join(F.broadcast(dims), "dimension")
     n, low, o, x = (F.col(c).cast("double") for c in ("_n", "_low", "orders", "low_orders"))
     e1 = o * low / n
     e0 = o * (n - low) / n
@@ -74,7 +75,7 @@ def factor_screen(member_orders: DataFrame, overall_low_rate: float | None) -> D
         "cramers_v", F.when(F.col("_k") > 1, F.sqrt(F.col("chi_square") / F.col("_n")))
     )
     ranked = bounded_rank_desc(chi.withColumn("_v", F.round("cramers_v", 6)), "_v", "dimension_rank", F.col("cramers_v").isNotNull())
-    out = cells.join(ranked.select("dimension", "chi_square", "degrees_of_freedom", "cramers_v", "dimension_rank"), "dimension")
+    out = cells.join(F.broadcast(ranked.select("dimension", "chi_square", "degrees_of_freedom", "cramers_v", "dimension_rank")), "dimension")
     return out.select(
         "dimension",
         "value",

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from orderlens.functions import orders as O
 from orderlens.functions.common import conform, count_where, ratio
 from orderlens.operators import customers as C
+from orderlens.operators import datasets as D
 from orderlens.operators import metrics as M
+from orderlens.operators import reviews as R
 from orderlens.operators import rollups as U
 from orderlens.operators.relational import top_k
-from orderlens.plans.common import item_fact, order_fact, tables
+from orderlens.plans.common import order_fact, tables
 from orderlens.sources.stages import Stage, built
 
 
@@ -30,19 +32,27 @@ def delivery_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_kpis_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    money = U.distinct_lines(t.order_lines).groupBy("order_id").agg((F.sum("price") + F.sum("freight_value")).alias("gmv"))
     return conform(
-        M.sales_kpis(order_fact(spark, data_dir), ["purchase_month"]),
+        M.sales_kpis(D.with_order_measures(t.purchase_orders).join(money, "order_id", "left"), ["purchase_month"]),
         "purchase_month string, delivered_orders bigint, delivered_gmv decimal(24,2), average_order_value double",
     )
 
 
+def _lines_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    lines = U.enrich_line_categories(U.distinct_lines(t.order_lines), t.products, t.category_names)
+    return lines.withColumnRenamed("product_category_name_english", "category_english")
+
+
 def item_gmv_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = item_fact(spark, data_dir).withColumnRenamed("product_category_english", "category_english")
+    f = _lines_with_category(spark, data_dir)
     return conform(M.item_gmv(f, ["category_english"]), "category_english string, item_gmv decimal(24,2), lines bigint")
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    f = item_fact(spark, data_dir).withColumnRenamed("product_category_english", "category_english")
+    f = _lines_with_category(spark, data_dir)
     g = M.item_gmv(f.filter(F.col("category_english").isNotNull()), ["category_english"])
     out = top_k(g, [F.col("item_gmv").desc(), F.col("category_english").asc()], k)
     return conform(out, "rank int, category_english string, item_gmv decimal(24,2)")
@@ -64,14 +74,16 @@ def repeat_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(
-        M.late_delivery_kpis(order_fact(spark, data_dir), ["purchase_month"]),
+        M.late_delivery_kpis(D.with_order_measures(tables(spark, data_dir).purchase_orders), ["purchase_month"]),
         "purchase_month string, late_orders bigint, orders_with_promise bigint, late_rate double, avg_delivery_days double",
     )
 
 
 def review_score_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    scored = t.purchase_orders.join(R.order_review_means(t.order_reviews), "order_id", "left")
     return conform(
-        M.review_score_kpis(order_fact(spark, data_dir), ["purchase_month"]),
+        M.review_score_kpis(D.with_order_measures(scored), ["purchase_month"]),
         "purchase_month string, average_review_score double, late_order_review_score double, on_time_order_review_score double",
     )
 
