@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,8 @@ from orderlens.operators import datasets as D
 from orderlens.operators import reviews as R
 from orderlens.operators import rollups as U
 from orderlens.plans.common import item_fact, order_fact, tables
-from orderlens.session import fresh_path
-from orderlens.sources.stages import Check, Stage, built, release, table_path, total_checks
+from orderlens.session import fresh_path, settled_copy
+from orderlens.sources.stages import Check, Stage, built, release, table_path, total_checks, totals
 from orderlens.sources.tables import Tables
 
 CLEAN_ORDERS_SCHEMA = (
@@ -54,9 +55,11 @@ LEGACY_ITEM_FACT_SCHEMA = (
 
 def dataset_stages(t: Tables, read: Callable[[str], DataFrame] | None = None) -> dict[str, Stage]:
     """The stages of the analysis datasets in order. ``read`` gives the table of an earlier stage; without it,
-    each stage computes what it needs of the earlier ones itself."""
+    each stage computes what it needs of the earlier ones itself. Repeated lines and payments are dropped once for all stages."""
     read = read or (lambda name: stages[name].build())
-    lines, payments = U.distinct_lines(t.order_lines), U.distinct_payments(t.order_payments)
+    lines = cache(lambda: settled_copy(U.distinct_lines(t.order_lines)))
+    payments = cache(lambda: settled_copy(U.distinct_payments(t.order_payments)))
+    line_totals = cache(lambda: totals(known(lines()), ["price", "freight_value"]))
     orders = t.purchase_orders.select("order_id")
 
     def known(children: DataFrame) -> DataFrame:
@@ -71,12 +74,12 @@ def dataset_stages(t: Tables, read: Callable[[str], DataFrame] | None = None) ->
         ]
 
     def order_totals(written: DataFrame) -> list[Check]:
-        of_lines = total_checks(written, known(lines), {"items_price_total": "price", "items_freight_total": "freight_value"})
-        return of_lines + total_checks(written, known(payments), {"payment_total": "payment_value"})
+        of_lines = total_checks(written, line_totals(), {"items_price_total": "price", "items_freight_total": "freight_value"})
+        return of_lines + total_checks(written, totals(known(payments()), ["payment_value"]), {"payment_total": "payment_value"})
 
     def order_analysis() -> DataFrame:
-        items = U.order_items_rollup(U.enrich_line_categories(lines, t.products, t.category_names))
-        return D.order_analysis(read("clean_orders"), items, U.order_payments_rollup(payments, with_gaps=False))
+        items = U.order_items_rollup(U.enrich_line_categories(lines(), t.products, t.category_names))
+        return D.order_analysis(read("clean_orders"), items, U.order_payments_rollup(payments(), with_gaps=False))
 
     stages = {
         s.name: s
@@ -87,9 +90,9 @@ def dataset_stages(t: Tables, read: Callable[[str], DataFrame] | None = None) ->
             Stage(
                 "order_item_analysis",
                 ("order_id", "order_item_id"),
-                lambda: D.order_item_analysis(t.order_lines, t.purchase_orders, t.products, t.category_names, t.shoppers),
-                known(lines).count,
-                lambda written: total_checks(written, known(lines), {"price": "price", "freight_value": "freight_value"}),
+                lambda: D.line_analysis(lines(), t.purchase_orders, t.products, t.category_names, t.shoppers),
+                lambda: line_totals()["rows"],
+                lambda written: total_checks(written, line_totals(), {"price": "price", "freight_value": "freight_value"}),
                 ORDER_ITEM_ANALYSIS_SCHEMA,
             ),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.common import conform, count_where
@@ -42,11 +42,15 @@ def key_checks(stage: Stage, written: DataFrame) -> tuple[int, list[Check]]:
     return found["rows"], checks
 
 
-def total_checks(written: DataFrame, source: DataFrame, columns: dict[str, str], tolerance: float = 0.01) -> list[Check]:
-    """Whether sums of ``written`` columns come within ``tolerance`` of those of the ``source`` columns they map to."""
-    ours = written.agg(*[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in columns]).first()
-    theirs = source.agg(*[F.coalesce(F.sum(b), F.lit(0)).alias(a) for a, b in columns.items()]).first()
-    return [(f"total_{a}", abs(ours[a] - theirs[a]) <= tolerance, f"table: {ours[a]}, source: {theirs[a]}") for a in columns]
+def totals(source: DataFrame, columns: list[str]) -> Row:
+    """How many rows there are, as ``rows``, and the sum of each column."""
+    return source.agg(F.count(F.lit(1)).alias("rows"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).first()
+
+
+def total_checks(written: DataFrame, source: Row, columns: dict[str, str], tolerance: float = 0.01) -> list[Check]:
+    """Whether sums of ``written`` columns come within ``tolerance`` of the ``source`` totals they map to."""
+    ours = totals(written, list(columns))
+    return [(f"total_{a}", abs(ours[a] - source[b]) <= tolerance, f"table: {ours[a]}, source: {source[b]}") for a, b in columns.items()]
 
 
 def run_stage(spark: SparkSession, stage: Stage, store: str) -> tuple[str, int]:
