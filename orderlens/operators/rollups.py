@@ -65,9 +65,9 @@ def order_items_rollup(enriched_lines: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("distinct_products"),
         F.count_distinct("seller_id").alias("distinct_sellers"),
         F.count_distinct(cat).alias("_n_cats"),
-        F.count_distinct(cat_en).alias("_n_cats_en"),
         F.min(cat).alias("_cat"),
         F.min(cat_en).alias("_cat_en"),
+        F.max(cat_en).alias("_last_cat_en"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("_n_price"),
         F.sum("freight_value").alias("freight_sum"),
@@ -92,7 +92,7 @@ def order_items_rollup(enriched_lines: DataFrame) -> DataFrame:
         "max_price",
         (F.col("price_sum").cast("double") / F.col("_n_price")).alias("mean_price"),
         F.when(F.col("_n_cats") == 1, F.col("_cat")).alias("single_category"),
-        F.when((F.col("_n_cats") == 1) & (F.col("_n_cats_en") == 1), F.col("_cat_en")).alias("single_category_english"),
+        F.when((F.col("_n_cats") == 1) & (F.col("_cat_en") == F.col("_last_cat_en")), F.col("_cat_en")).alias("single_category_english"),
         F.col("any_missing_category").cast("int").alias("any_missing_category"),
         F.col("any_untranslated").cast("int").alias("any_untranslated"),
     )

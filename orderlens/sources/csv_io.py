@@ -219,16 +219,16 @@ def read_back_summary(spark: SparkSession, path: str, key: str, columns: list[st
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     pos = F.struct(F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long").alias("part"), "_file", "_mid", key)
-    summary = back.agg(
+    # One pass over the files, which are the largest copy of the table.
+    found = back.agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_distinct(key).alias("distinct_keys"),
         F.min(pos)[key].alias("first_key"),
         F.max(pos)[key].alias("last_key"),
         F.min("_file").alias("_first_file"),
-    )
-    first_file = summary.select("_first_file").first()[0]
-    header = first_line(spark, f"{path.rstrip('/')}/{first_file}") if first_file else ",".join(columns)
-    return summary.select("data_rows", "distinct_keys", "first_key", "last_key", F.lit(header).alias("header"))
+    ).first()
+    header = first_line(spark, f"{path.rstrip('/')}/{found['_first_file']}") if found["_first_file"] else ",".join(columns)
+    return spark.createDataFrame([(*found[:4], header)], "data_rows bigint, distinct_keys bigint, first_key string, last_key string, header string")
 
 
 def export_verified_csv(df: DataFrame, path: str, order_by: list[str]) -> DataFrame:
@@ -237,8 +237,9 @@ def export_verified_csv(df: DataFrame, path: str, order_by: list[str]) -> DataFr
     export_csv(df, path, columns, order_by)
     found = read_back_summary(spark, path, key, columns)
     wanted = df.agg(F.count(F.lit(1)).alias("data_rows"), F.count_distinct(key).alias("distinct_keys"), F.min(key).alias("first_key"), F.max(key).alias("last_key")).first()
-    differs = {k: (v, wanted[k]) for k, v in found.first().asDict().items() if k in wanted and v != wanted[k]}
-    if differs or found.first()["header"] != ",".join(columns):
+    row = found.first()
+    differs = {k: (v, wanted[k]) for k, v in row.asDict().items() if k in wanted and v != wanted[k]}
+    if differs or row["header"] != ",".join(columns):
         raise SourceError(f"{path} doesn't hold what was exported (read, written): {differs}")
     return found
 

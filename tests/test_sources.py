@@ -84,6 +84,12 @@ def test_export_refuses_overwrite_and_reads_back(spark, tmp_path):
         csv_io.export_csv(df, target, ["order_id", "v"], ["order_id"])
 
 
+def test_an_export_is_read_back_once(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1), ("b", None)], "order_id string, v int")
+    found = csv_io.export_verified_csv(df, str(tmp_path / "out"), ["order_id"])
+    assert found.inputFiles() == [] and tuple(found.first()) == (2, 2, "a", "b", "order_id,v")
+
+
 def test_manifest_digest(spark, tmp_path):
     a = write(tmp_path / "a.parquet", "same bytes")
     write(tmp_path / "b.parquet", "same bytes")
