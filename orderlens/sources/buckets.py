@@ -41,8 +41,9 @@ def update_buckets(
 ) -> list[int]:
     """Merge ``new`` rows into the state below ``store`` and return the buckets that were rewritten.
 
-    ``merge`` gets the touched buckets' old rows (None at first) and the new ones; tables in ``derived`` are computed
-    from what it returns and have ``key`` too. ``buckets`` holds from the first batch on: choose it so that one fits
+    ``merge`` gets the touched buckets' old rows (None at first) and the new ones, each with its bucket in ``_bucket``.
+    If it returns that column, its rows must be dealt by it already and are written as they lie; otherwise they are dealt
+    out here. Tables in ``derived`` are computed from what it returns and have ``key`` too. ``buckets`` holds from the first batch on: choose it so that one fits
     a few tasks. Batches numbered by ``batch`` are applied once: one that isn't newer than the last is left out.
     """
     spark = new.sparkSession
@@ -55,11 +56,14 @@ def update_buckets(
 
     new = settled_copy(bucketed(new))
     touched = sorted(r[BUCKET] for r in new.select(BUCKET).distinct().collect())
-    version, rows = f"v-{uuid.uuid4().hex[:12]}", merge(read_buckets(spark, store, STATE, touched), new.drop(BUCKET))
+    old = read_buckets(spark, store, STATE, touched)
+    version, rows = f"v-{uuid.uuid4().hex[:12]}", merge(None if old is None else bucketed(old), new)
     for table, derive in {STATE: lambda state: state, **(derived or {})}.items():
         # Large buckets are written by several tasks and small ones together.
         found, path = derive(rows), f"{store}/{version}/{table}"
-        bucketed(found).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        dealt = found if BUCKET in found.columns else bucketed(found).hint("rebalance", BUCKET)
+        dealt.write.partitionBy(BUCKET).parquet(path)
+        found = found.drop(BUCKET)
         written = spark.read.schema(StructType([*found.schema.fields, *new.select(BUCKET).schema.fields])).parquet(path)
         filled = {str(r[BUCKET]): version for r in written.select(BUCKET).distinct().collect()}
         others = {b: v for b, v in now["places"].get(table, {}).items() if int(b) not in touched}

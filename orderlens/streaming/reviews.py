@@ -17,14 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators import reviews as R
 from orderlens.schemas import ORDER_REVIEWS
-from orderlens.sources.buckets import read_buckets, update_buckets
+from orderlens.sources.buckets import BUCKET, read_buckets, update_buckets
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     """Merge one micro-batch of review rows into the keyed state table under ``out``."""
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        return new if old is None else R.merge_review_states(old, new)
+        new = new.drop(BUCKET)
+        return new if old is None else R.merge_review_states(old.drop(BUCKET), new)
 
     update_buckets(R.review_state(batch), out, "order_id", merge, batch=batch_id)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import datasets as D
 from orderlens.sources import order_table, pointer
 from orderlens.sources import tables as T
+from orderlens.sources.buckets import read_buckets
 
 COLUMNS = ["order_id", "order_status", "items_total", "payment_total", "review_score"]
 NAMES = ("purchase_orders", "order_lines", "order_payments", "order_reviews")
@@ -60,3 +61,14 @@ def test_only_touched_buckets_are_rewritten_and_a_stopped_batch_leaves_no_trace(
     after = pointer.current(spark, store)["places"]["orders"]
     assert {b for b in after if after[b] != before[b]} == {str(touched)}
     assert len(set(content(spark, store)) - set(whole)) == 1
+
+
+def test_lines_that_differ_by_a_microsecond_are_two(spark, tables, tmp_path):
+    t, store = tables.as_dict(), str(tmp_path)
+    one = t["order_lines"].where("price > 0").limit(1).withColumn("order_id", F.lit("made-up"))
+    later = one.withColumn("shipping_limit_date", F.expr("shipping_limit_date + INTERVAL '0.000001' SECOND"))
+    order = t["purchase_orders"].limit(1).withColumn("order_id", F.lit("made-up"))
+    order_table.apply_order_batch(store, {"purchase_orders": order, "order_lines": one.union(one).union(later)}, buckets=4)
+    line = one.first()
+    assert content(spark, store)[0][2] == 2 * (line["price"] + line["freight_value"])
+    assert {len(r["digest"]) for r in read_buckets(spark, store).where("kind = 'line'").collect()} == {16}
