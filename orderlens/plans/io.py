@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.common import conform
 from orderlens.operators import datasets as D
 from orderlens.plans.common import tables
-from orderlens.plans.datasets import CLEAN_ORDERS_SCHEMA
+from orderlens.plans.datasets import CLEAN_ORDERS_SCHEMA, dataset_stages
 from orderlens.session import fresh_path, settled_copy
 from orderlens.sources import csv_io, manifest, publish
 from orderlens.sources.tables import Tables
@@ -27,18 +29,14 @@ def file_manifest(spark: SparkSession, data_dir: str, pattern: str = "*.parquet"
     return conform(manifest.file_manifest(spark, data_dir, pattern), "file_name string, size_bytes bigint, sha256 string")
 
 
-def dataset_builders(t: Tables) -> dict:
-    """The derived datasets exposed to SQL users, in dependency order."""
-    return {
-        "selected_reviews": lambda: D.R.select_order_reviews(t.order_reviews),
-        "clean_orders": lambda: D.build_clean_orders(t.purchase_orders, t.order_reviews),
-        "order_analysis": lambda: D.build_order_analysis(
-            t.purchase_orders, t.order_reviews, t.order_lines, t.order_payments, t.products, t.category_names
-        ),
-        "order_item_analysis": lambda: D.order_item_analysis(t.order_lines, t.purchase_orders, t.products, t.category_names, t.shoppers),
-    }
+def dataset_builders(t: Tables, store: str | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The derived datasets exposed to SQL users, in dependency order. With a ``store``, each is built from those before
+    it as published there; without one, from the source tables alone."""
+    spark = t.order_reviews.sparkSession
+    read = (lambda name: spark.read.parquet(publish.dataset_path(store, name))) if store else None
+    return {name: stage.build for name, stage in dataset_stages(t, read).items()}
 
 
 def publish_derived_datasets(spark: SparkSession, data_dir: str, store: str, mode: str = "resume") -> DataFrame:
     """Materialise the derived datasets under ``store`` and register them as views."""
-    return publish.publish_datasets(spark, dataset_builders(tables(spark, data_dir)), store, mode)
+    return publish.publish_datasets(spark, dataset_builders(tables(spark, data_dir), store), store, mode)

@@ -19,6 +19,10 @@ from orderlens.session import exists
 MODES = ("create", "require", "resume")
 
 
+def dataset_path(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/{name}"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
@@ -27,10 +31,9 @@ def publish_datasets(spark: SparkSession, builders: dict[str, Callable[[], DataF
     """Materialise and register datasets; returns (dataset, action, rows) per dataset."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    store = store.rstrip("/")
     status = []
     for name, build in builders.items():
-        path = f"{store}/{name}"
+        path = dataset_path(store, name)
         done = is_complete(spark, path)
         if mode == "create" and exists(spark, path):
             raise FileExistsError(f"dataset {name} already exists at {path}")
