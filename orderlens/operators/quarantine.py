@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,30 +25,30 @@ def value_rules(df: DataFrame, spec: TableSpec) -> dict[str, Column]:
     return rules
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 def with_broken_rules(rows: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with the names of the rules that each breaks, references being looked up in ``tables``.
 
-    Repeated keys and unknown references are found per value and joined back to the rows. These sets are small
-    in usable data, where Spark sends them to the rows instead of shuffling those.
+    Repeated keys and unknown references are found per value and written first. These sets are small in usable data;
+    Spark then knows their size and sends them to the rows instead of shuffling those.
     """
-    # Rows need a name that stays the same when a task is repeated, to keep one of several equal ones.
-    found = settled_copy(rows.withColumn(ROW, F.monotonically_increasing_id()))
     conditions = value_rules(rows, spec)
 
-    kept = found.groupBy(*[F.col(k).alias(f"_{k}") for k in spec.key]).agg(F.min(ROW).alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    same_key = F.lit(True)
-    for k in spec.key:
-        same_key = same_key & _same(F.col(k), F.col(f"_{k}"))
-    found = found.join(kept, same_key, "left")
-    conditions[f"pk:{spec.name}"] = F.col("_kept") != F.col(ROW)
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key])
+
+    def keys(found: DataFrame, *more: Column) -> DataFrame:
+        return found.groupBy(*[F.col(k).alias(f"_{k}") for k in spec.key]).agg(F.count(F.lit(1)).alias("_n"), *more)
+
+    repeated = settled_copy(keys(rows).where("_n > 1"))
+    # Rows that share a key need a name that stays the same when a task is repeated, to keep one of several equal ones.
+    again = settled_copy(rows.join(repeated, same_key, "left_semi").withColumn(ROW, F.monotonically_increasing_id()))
+    marked = again.join(keys(again, F.min(ROW).alias("_kept")), same_key).select(*rows.columns, (F.col("_kept") != F.col(ROW)).alias("_surplus"))
+    found = rows.join(repeated, same_key, "left_anti").withColumn("_surplus", F.lit(False)).union(marked)
+    conditions[f"pk:{spec.name}"] = F.col("_surplus")
 
     for column, parent, parent_column in spec.parents:
         known, name = tables[parent].select(F.col(parent_column).alias("_known")), f"_unknown_{column}"
-        unknown = rows.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct().join(known, F.col(name) == F.col("_known"), "left_anti")
+        named = rows.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+        unknown = settled_copy(named.join(known, F.col(name) == F.col("_known"), "left_anti"))
         found = found.join(unknown, F.col(column) == F.col(name), "left")
         conditions[f"fk:{spec.name}.{column}"] = F.col(name).isNotNull()
 

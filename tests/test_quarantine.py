@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.quarantine import part_rows, rejections
+from orderlens.operators.quarantine import part_rows, rejections, with_broken_rules
 from orderlens.plans import quality
 from orderlens.schemas import SPECS
 from orderlens.sources import tables as T
@@ -61,3 +61,14 @@ def test_orphans_are_listed(spark, data_root, tmp_path):
     found = quality.foreign_key_audit(spark, f"{data_root}/odd", str(tmp_path)).collect()
     for r in found:
         assert spark.read.parquet(f"{tmp_path}/{r['relationship']}").count() == r["orphan_rows"]
+
+
+def test_rows_stay_where_they_are_if_few_break_a_rule(spark, data_root):
+    tables, key = T.load(spark, f"{data_root}/sf0.1").as_dict(), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "100k")
+        plan = with_broken_rules(tables["order_lines"], SPECS["order_lines"], tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
