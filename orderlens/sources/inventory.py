@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.common import row_digest
 from orderlens.operators.quality import duplicate_groups
 from orderlens.operators.relational import merge_single_rows
 from orderlens.schemas import SPECS, TABLE_NAMES
@@ -25,8 +26,8 @@ def source_target_inventory(spark: SparkSession, sources: dict[str, str], target
         content_tgt = [c for c in tgt.columns if c != spec.surrogate]
         s_rows = src.agg(F.count(F.lit(1)).alias("source_rows"))
         t_rows = tgt.agg(F.count(F.lit(1)).alias("target_rows"))
-        s_dup = duplicate_groups(src, content_src).select(F.col("surplus_rows").alias("source_duplicate_rows"))
-        t_dup = duplicate_groups(tgt, content_tgt).select(F.col("surplus_rows").alias("target_duplicate_rows"))
+        s_dup = duplicate_groups(src.select(row_digest(content_src).alias("row")), ["row"]).select(F.col("surplus_rows").alias("source_duplicate_rows"))
+        t_dup = duplicate_groups(tgt.select(row_digest(content_tgt).alias("row")), ["row"]).select(F.col("surplus_rows").alias("target_duplicate_rows"))
         row = merge_single_rows(s_rows, t_rows, s_dup, t_dup)
         frames.append(
             row.select(

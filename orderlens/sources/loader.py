@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import SPECS, TABLE_NAMES, TableSpec
@@ -68,10 +68,10 @@ def load_source_tables(spark: SparkSession, sources: dict[str, str], target: str
                 raise SourceError(f"{n}: unconvertible cells, for example {[tuple(r) for r in sample]}")
             read[n] = found["rows"]
         for n in TABLE_NAMES:
-            typed = _typed_table(parsed[n], sources[n], SPECS[n])
-            typed.write.parquet(f"{staging}/{n}")
+            typed, given = _typed_table(parsed[n], sources[n], SPECS[n]), Observation()
+            typed.observe(given, F.count(F.lit(1)).alias("rows")).write.parquet(f"{staging}/{n}")
             loaded[n] = spark.read.parquet(f"{staging}/{n}").count()
-            expected = typed.count() if SPECS[n].dedupe_on_key else read[n]
+            expected = given.get["rows"] if SPECS[n].dedupe_on_key else read[n]
             if loaded[n] != expected:
                 raise SourceError(f"{n}: wrote {loaded[n]} rows, expected {expected}; version {version} not published")
         pointer.switch(spark, target, {"version": version, "tables": loaded})
