@@ -1,7 +1,9 @@
 """CSV reading, reject listing, all-or-nothing loading, export and manifests on small made-up files."""
 
+import gzip
 import hashlib
 import os
+import random
 
 import pytest
 
@@ -101,6 +103,35 @@ def test_manifest_digest(spark, tmp_path):
     assert rows["a.parquet"]["size_bytes"] == 10
 
 
+def test_large_files_are_hashed_in_parts(spark, tmp_path, monkeypatch):
+    # Made-up bytes for the test: any values, line breaks of all kinds, byte order marks and no text encoding.
+    noise = random.Random(3).randbytes(60_000)
+    contents = {
+        "noise": noise,
+        "ends with a line break": noise + b"\n",
+        "marked": b"\xef\xbb\xbf" + noise,
+        "marked, with breaks": b"\xef\xbb\xbf\n\r\n" + noise + b"\r\n\n",
+        "breaks": b"\n" * 9_000,
+        "no break": b"x" * 9_000,
+        "small": b"few bytes",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.parquet").write_bytes(content)
+    (tmp_path / "packed.parquet.gz").write_bytes(gzip.compress(noise))
+    monkeypatch.setattr(manifest, "PART_BYTES", 7_000)
+    monkeypatch.setattr(manifest, "PIECE_BYTES", 500)
+    carried = []
+    monkeypatch.setattr(manifest, "_digests", lambda lines, sizes, whole=manifest._digests: carried.extend(sizes) or whole(lines, sizes))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000b")
+    try:
+        rows = {r["file_name"]: (r["size_bytes"], r["sha256"]) for r in manifest.file_manifest(spark, str(tmp_path), "*.parquet*").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {p.name: (p.stat().st_size, hashlib.sha256(p.read_bytes()).hexdigest().upper()) for p in tmp_path.iterdir()}
+    assert len(carried) == 6
+
+
 def test_read_csv_inferred_types_and_dates(spark, tmp_path):
     from orderlens.sources.csv_io import read_csv_inferred
 
