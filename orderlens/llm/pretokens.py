@@ -1,6 +1,6 @@
 """Byte-level BPE by pre-token: merges never cross pre-tokens, so each distinct one is encoded once.
 
-Encoders keep the ids of up to twice ``KEPT`` pre-tokens: when those seen lately fill their half, the other half goes,
+Encoders keep the ids of up to twice ``KEPT`` pre-tokens, or as many as they are told: when those seen lately fill their half, the other half goes,
 so frequent ones stay. Very long texts are encoded in parts of about ``PART`` characters, so memory is bounded.
 """
 
@@ -58,8 +58,8 @@ def _parts(text: str) -> Iterator[str]:
 class PreTokenEncoder:
     """Encodes whole texts with ``encode_many``, which maps distinct pre-tokens to their lists of ids."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], pattern: str = PATTERN):
-        self.encode_many, self.split = encode_many, splitter(pattern)
+    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], pattern: str = PATTERN, kept: int | None = None):
+        self.encode_many, self.split, self.kept = encode_many, splitter(pattern), kept or KEPT
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -68,7 +68,7 @@ class PreTokenEncoder:
         return np.frombuffer(b"".join(map(self._coded, _parts(text or ""))), np.uint32)
 
     def _coded(self, text: str) -> bytes:
-        if len(self.pieces) > KEPT:
+        if len(self.pieces) > self.kept:
             self.older, self.pieces = self.pieces, {}
         parts = self.split(text)
         unseen = set(parts).difference(self.pieces)

@@ -28,6 +28,8 @@ BLOCK, MAX_BITS = 256, 16
 END = 0
 #: Characters of text that one part of the table holds, about.
 PART = 32_000_000
+#: Half the pre-tokens whose ids a worker keeps, at about 150 bytes each. Fewer would be encoded again more often.
+KEPT = 300_000
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -72,13 +74,15 @@ class HuffmanCode:
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of ids, the last byte filled up with zeros, and the bit at which each block starts."""
         size = self.lengths[ids]
-        at = np.cumsum(size) - size
-        bits = int(size.sum())
+        ends = np.cumsum(size)
+        at, bits = ends - size, int(ends[-1]) if len(ends) else 0
         code, byte = self.codes[ids] << (32 - size - (at & 7)), at >> 3
-        out = np.zeros(bits // 8 + 5)
+        # Codes that begin in one byte don't overlap, so their sum holds the bits of all; it reaches into the next three bytes.
+        word = np.bincount(byte, code, bits // 8 + 1).astype(np.int64)
+        out = np.zeros(len(word) + 3, np.uint8)
         for k in range(4):
-            out += np.bincount(byte + k, (code >> (24 - 8 * k)) & 255, len(out))
-        return out.astype(np.uint8)[: (bits + 7) // 8].tobytes(), at[::BLOCK]
+            out[k : k + len(word)] |= (word >> (24 - 8 * k)).astype(np.uint8)
+        return out[: (bits + 7) // 8].tobytes(), at[::BLOCK]
 
     def decode(self, streams: list[bytes], offsets: list[np.ndarray], sizes: list[int]) -> list[np.ndarray]:
         """The ids of several documents; all their blocks advance together."""
@@ -108,7 +112,14 @@ class HuffmanCode:
 def byte_level_encoder(path: str) -> Callable[[str | None], np.ndarray]:
     """Encodes texts with a byte-level BPE tokenizer file, without special tokens. A worker's tasks share one encoder."""
     model, shown = Tokenizer.from_file(path).model, dict(enumerate(byte_characters()))
-    return PreTokenEncoder(lambda parts: [[t.id for t in model.tokenize(p.encode("utf-8", "replace").decode("latin-1").translate(shown))] for p in parts]).ids
+
+    def characters(piece: str) -> str:
+        # Of the printable characters in ASCII, only the space is shown as another one.
+        if piece.isascii() and piece.isprintable():
+            return piece.replace(" ", shown[32])
+        return piece.encode("utf-8", "replace").decode("latin-1").translate(shown)
+
+    return PreTokenEncoder(lambda parts: [[t.id for t in model.tokenize(characters(p))] for p in parts], kept=KEPT).ids
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, path: str) -> np.ndarray:

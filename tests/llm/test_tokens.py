@@ -80,3 +80,10 @@ def test_frequent_pieces_stay_when_the_encoder_is_full(monkeypatch):
     for i in range(100):
         assert encoder.ids(f"often word{i * 'x'} often").tolist() == [5, 5 + i, 6]
     assert asked.count("often") == 1 and len(encoder.pieces) + len(encoder.older) < 40
+
+
+def test_store_keeps_the_pieces_of_a_large_vocabulary():
+    encode = token_store.byte_level_encoder.__wrapped__(bpe.vocabulary_path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode("once often")
+    encode(" ".join(map(str, range(400_000))))
+    assert " often" in encode.__self__.pieces.keys() | encode.__self__.older.keys()
