@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.adam import Adam
 from orderlens.llm.bytetext import flat_bytes, slices
 from orderlens.llm.storage import hashed_share
+from orderlens.llm.training import trained
 
 WINDOW, EMBED, FILTERS = 256, 8, 16
 WIDTHS = (2, 3, 4)
@@ -132,9 +133,13 @@ def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel |
     """Fit to documents with a lang: about ``max_texts`` at most for each language, chosen by a hash of doc_id."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     some = hashed_share(known, "doc_id", max_texts, by="lang")
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(some.distinct()), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"]).toPandas()
-    rows = rows.sort_values(["doc_id", "lang"])
-    return train_language(rows["text"].tolist(), rows["lang"].tolist())
+    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(some.distinct()), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"])
+
+    def train(known: pd.DataFrame) -> LanguageModel | None:
+        known = known.sort_values(["doc_id", "lang"])
+        return train_language(known["text"].tolist(), known["lang"].tolist())
+
+    return trained(rows, train)
 
 
 def language_of(model: LanguageModel | None, text: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.adam import Adam
 from orderlens.llm.bytetext import flat_bytes, slices
 from orderlens.llm.storage import hashed_share
+from orderlens.llm.training import trained
 
 WINDOW, STRIDE, HIDDEN, BITS = 32, 16, 8, 18
 PIECES = (3, 4, 5, 6)
@@ -243,9 +244,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = hashed_share(known.where("toxic = 1"), "doc_id", max_toxic).union(hashed_share(known.where("toxic = 0"), "doc_id", max_clean))
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").dropDuplicates(["doc_id"]).toPandas()
-    rows = rows.sort_values("doc_id")
-    return train_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").dropDuplicates(["doc_id"])
+
+    def train(known: pd.DataFrame) -> ToxicityModel | None:
+        known = known.sort_values("doc_id")
+        return train_toxicity(known["text"].tolist(), known["toxic"].tolist())
+
+    return trained(rows, train)
 
 
 def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Toxicity and language models on texts made up for the test."""
 
+import os
 import random
 
 import pytest
@@ -64,3 +65,18 @@ def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.fit_toxicity(docs, none) is None and language.fit_language(docs) is None
     assert docs.select(toxicity.toxicity_score(None, F.col("text")), language.language_of(None, F.col("text"))["lang"]).first()[:] == (0.0, "und")
+
+
+def test_training_texts_stay_off_the_driver(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+
+    def refuse(*_):
+        raise AssertionError("training texts were collected")
+
+    monkeypatch.setattr(type(docs), "toPandas", refuse)
+    monkeypatch.setattr(toxicity, "train_toxicity", lambda texts, toxic: (os.getpid(), len(texts), sum(toxic)))
+    monkeypatch.setattr(language, "train_language", lambda texts, languages: (os.getpid(), len(texts), sorted(set(languages))))
+    place, *seen = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert place != os.getpid() and seen == [700, 140]
+    place, *seen = language.fit_language(docs)
+    assert place != os.getpid() and seen == [700, ["xx", "yy"]]
