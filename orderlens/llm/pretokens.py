@@ -77,3 +77,29 @@ class PreTokenEncoder:
         new = list(unseen.difference(again))
         self.pieces.update(zip(new, (array("I", x).tobytes() for x in self.encode_many(new)), strict=True))
         return b"".join(map(self.pieces.__getitem__, parts))
+
+
+class _Pieces(dict):
+    """Ids by pre-token. One that is missing is taken from ``older`` or encoded, and kept."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]):
+        self.encode, self.older = encode, older
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self.older.get(piece) or self.encode(piece)
+        return found
+
+
+class SinglePreTokenEncoder(PreTokenEncoder):
+    """Encodes each pre-token when a text first needs it. That saves a pass over the text where a model takes one at a time anyway."""
+
+    def __init__(self, encode_one: Callable[[str], list[int]], pattern: str = PATTERN, kept: int | None = None):
+        super().__init__(lambda parts: list(map(encode_one, parts)), pattern, kept)
+        self.encode_one = lambda piece: array("I", encode_one(piece)).tobytes()
+        self.pieces = _Pieces(self.encode_one, self.older)
+
+    def _coded(self, text: str) -> bytes:
+        if len(self.pieces) > self.kept:
+            self.older, self.pieces.older = self.pieces, {}
+            self.pieces = _Pieces(self.encode_one, self.older)
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.bpe import byte_characters
-from orderlens.llm.pretokens import PreTokenEncoder
+from orderlens.llm.pretokens import SinglePreTokenEncoder
 from orderlens.session import fresh_path
 
 BLOCK, MAX_BITS = 256, 16
@@ -30,6 +30,8 @@ END = 0
 PART = 32_000_000
 #: Half the pre-tokens whose ids a worker keeps, at about 150 bytes each. Fewer would be encoded again more often.
 KEPT = 300_000
+#: Ids of documents that are packed together, about.
+TOGETHER = 50_000
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -73,16 +75,24 @@ class HuffmanCode:
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits of ids, the last byte filled up with zeros, and the bit at which each block starts."""
+        return self.encode_many([ids])[0]
+
+    def encode_many(self, documents: list[np.ndarray]) -> list[tuple[bytes, np.ndarray]]:
+        """What ``encode`` gives for each document, computed for all together."""
+        ids, last = np.concatenate(documents), np.cumsum([0, *map(len, documents)])
         size = self.lengths[ids]
-        ends = np.cumsum(size)
-        at, bits = ends - size, int(ends[-1]) if len(ends) else 0
+        ends = np.concatenate([[0], np.cumsum(size)])
+        first = np.cumsum([0, *((np.diff(ends[last]) + 7) >> 3)])
+        # Each document begins with a new byte.
+        at = ends[:-1] + np.repeat(first[:-1] * 8 - ends[last[:-1]], np.diff(last))
         code, byte = self.codes[ids] << (32 - size - (at & 7)), at >> 3
         # Codes that begin in one byte don't overlap, so their sum holds the bits of all; it reaches into the next three bytes.
-        word = np.bincount(byte, code, bits // 8 + 1).astype(np.int64)
+        word = np.bincount(byte, code, first[-1] + 1).astype(np.int64)
         out = np.zeros(len(word) + 3, np.uint8)
         for k in range(4):
             out[k : k + len(word)] |= (word >> (24 - 8 * k)).astype(np.uint8)
-        return out[: (bits + 7) // 8].tobytes(), at[::BLOCK]
+        bits, cuts = out.tobytes(), list(zip(first.tolist(), first[1:].tolist(), last.tolist(), last[1:].tolist(), strict=False))
+        return [(bits[b:c], at[i:j:BLOCK] - b * 8) for b, c, i, j in cuts]
 
     def decode(self, streams: list[bytes], offsets: list[np.ndarray], sizes: list[int]) -> list[np.ndarray]:
         """The ids of several documents; all their blocks advance together."""
@@ -119,7 +129,7 @@ def byte_level_encoder(path: str) -> Callable[[str | None], np.ndarray]:
             return piece.replace(" ", shown[32])
         return piece.encode("utf-8", "replace").decode("latin-1").translate(shown)
 
-    return PreTokenEncoder(lambda parts: [[t.id for t in model.tokenize(characters(p))] for p in parts], kept=KEPT).ids
+    return SinglePreTokenEncoder(lambda piece: [t.id for t in model.tokenize(characters(piece))], kept=KEPT).ids
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, path: str) -> np.ndarray:
@@ -154,8 +164,9 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str) -> np.nda
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code, before = HuffmanCode(lengths), 0
         for batch in batches:
-            coded = [code.encode(np.frombuffer(x, kind)) for x in batch["ids"]]
             sizes = (batch["ids"].str.len() // np.dtype(kind).itemsize).astype("int64")
+            together = batch["ids"].groupby(sizes.cumsum() // TOGETHER)
+            coded = [c for _, group in together for c in code.encode_many([np.frombuffer(x, kind) for x in group])]
             start = before + sizes.cumsum() - sizes
             before += int(sizes.sum())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "start": start, "n_tokens": sizes, "bits": [c[0] for c in coded], "offsets": [c[1] for c in coded]})

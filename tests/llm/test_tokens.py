@@ -55,6 +55,17 @@ def test_code_lengths_are_limited_and_complete(counts):
     assert code.decode([bits], [offsets], [1000])[0].tolist() == ids.tolist()
 
 
+def test_documents_packed_together_keep_their_own_bits():
+    code, draw = token_store.HuffmanCode(token_store.code_lengths(np.arange(1, 3000))), np.random.default_rng(1)
+    documents = [draw.integers(0, 2999, n) for n in (1, 0, 255, 256, 257, 5000, 0, 3)]
+    coded = code.encode_many(documents)
+    for ids, (bits, offsets) in zip(documents, coded, strict=True):
+        alone = code.encode(ids)
+        assert bits == alone[0] and offsets.tolist() == alone[1].tolist() and len(bits) == (int(code.lengths[ids].sum()) + 7) // 8
+    back = code.decode([c[0] for c in coded], [c[1] for c in coded], [len(d) for d in documents])
+    assert [x.tolist() for x in back] == [d.tolist() for d in documents]
+
+
 def test_store_of_several_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "PART", 300)
     path = bpe.vocabulary_path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -87,3 +98,11 @@ def test_store_keeps_the_pieces_of_a_large_vocabulary():
     encode("once often")
     encode(" ".join(map(str, range(400_000))))
     assert " often" in encode.__self__.pieces.keys() | encode.__self__.older.keys()
+
+
+def test_each_piece_is_encoded_once_when_first_met():
+    asked = []
+    encoder = pretokens.SinglePreTokenEncoder(lambda p: asked.append(p) or [len(p)], kept=10)
+    for i in range(100):
+        assert encoder.ids(f"often word{i * 'x'} often").tolist() == [5, 5 + i, 6]
+    assert asked.count("often") == 1 and len(asked) == 102 and len(encoder.pieces) + len(encoder.older) < 40
